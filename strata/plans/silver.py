@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json import parse_json
+from strata.functions.json import numbers_as_written, parse_json
 from strata.functions.rules import Rule, rules_from_rows
 from strata.operators.flatten import flatten
 from strata.operators.quality import REJECTED, STATUS, VALID, Gate, gate, stamp_processed
@@ -23,20 +23,31 @@ from strata.spec import SourceSpec
 LINEAGE = ("_source_file", "_landed_at")
 
 
+def json_fields(line: str, keys: Sequence[str]) -> list[Column]:
+    """Top-level values of a JSON-lines column as text (objects as JSON text)."""
+    m = F.from_json(numbers_as_written(F.col(line)), "map<string,string>")
+    return [m.getItem(k).alias(k) for k in keys]
+
+
 def typed(raw: DataFrame, spec: SourceSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Business columns with their target types (JSON parsed and flattened).
 
-    ``keep`` names extra columns (such as lineage) carried along unchanged.
+    Accepts delivered rows (a JSON feed as one ``json_column`` per line) or
+    bronze rows (top-level keys already split into text columns).  ``keep``
+    names extra columns (such as lineage) carried along unchanged.
     """
     extra = [c for c in keep if c in raw.columns]
-    if spec.json_column:
-        parsed = raw.select(parse_json(spec.json_column, spec.json_schema).alias("_record"), *extra)
-        fields = parsed.select("_record.*", *extra)
-        out = rename(flatten(fields), spec.renames)
+    top = spec.landing_columns()
+    if spec.json_column and spec.json_column in raw.columns and spec.json_column not in top:
+        raw = raw.select(*json_fields(spec.json_column, top), *extra)
+    present = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in top]
+    df = raw.select(*present, *extra)
+    if spec.nested:
+        df = df.withColumns({c: parse_json(c, schema) for c, schema in spec.nested.items()})
+        df = rename(flatten(df), spec.renames)
     else:
-        present = [c if c in raw.columns else F.lit(None).cast("string").alias(c) for c in spec.columns]
-        out = safe_cast(raw.select(*present, *extra), spec.types)
-    return out.select(*spec.typed_columns(), *extra)
+        df = safe_cast(rename(df, spec.renames), spec.types)
+    return df.select(*spec.typed_columns(), *extra)
 
 
 def deduplicated(df: DataFrame, spec: SourceSpec) -> DataFrame:

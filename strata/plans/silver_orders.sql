@@ -1,0 +1,29 @@
+-- Valid orders: strict casts, one survivor per OrderID, required ids and date, both rules hold.
+WITH typed AS (
+  SELECT
+    CASE WHEN regexp_full_match(regexp_replace(OrderID, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(OrderID, '^\s+|\s+$', '', 'g') AS BIGINT) END AS OrderID,
+    CASE WHEN regexp_full_match(regexp_replace(CustomerID, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(CustomerID, '^\s+|\s+$', '', 'g') AS INTEGER) END AS CustomerID,
+    CASE WHEN regexp_full_match(regexp_replace(ProductID, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(ProductID, '^\s+|\s+$', '', 'g') AS INTEGER) END AS ProductID,
+    CASE WHEN regexp_full_match(regexp_replace(OrderDate, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(regexp_replace(OrderDate, '^\s+|\s+$', '', 'g') AS DATE) END AS OrderDate,
+    CASE WHEN regexp_full_match(regexp_replace(Quantity, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(Quantity, '^\s+|\s+$', '', 'g') AS INTEGER) END AS Quantity,
+    CASE WHEN regexp_full_match(regexp_replace(UnitPrice, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(regexp_replace(UnitPrice, '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END AS UnitPrice,
+    StoreCode, Channel
+  FROM raw_orders
+), survivors AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY OrderID ORDER BY CustomerID ASC NULLS LAST,
+      ProductID ASC NULLS LAST, OrderDate ASC NULLS LAST, Quantity ASC NULLS LAST,
+      UnitPrice ASC NULLS LAST, StoreCode ASC NULLS LAST, Channel ASC NULLS LAST) AS rn
+    FROM typed) WHERE rn = 1
+)
+SELECT OrderID, CustomerID, ProductID, OrderDate, Quantity, UnitPrice, StoreCode, Channel,
+       FALSE AS _IsRejected
+FROM survivors
+WHERE OrderID IS NOT NULL AND CustomerID IS NOT NULL AND ProductID IS NOT NULL AND OrderDate IS NOT NULL
+  AND Quantity > 0 AND UnitPrice > 0

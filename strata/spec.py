@@ -2,8 +2,9 @@
 
 A :class:`SourceSpec` replaces per-source code.  It names the business
 columns, their target types, the deduplication key and survivor order,
-the columns a row cannot lack, and (for JSON feeds) how to parse and
-rename nested fields.  The four retail feeds are plain configuration.
+the columns a row cannot lack, and (for JSON feeds) the top-level keys,
+which of them hold nested JSON objects and how flattened fields are
+renamed.  The four retail feeds are plain configuration.
 """
 
 from __future__ import annotations
@@ -29,11 +30,16 @@ class SourceSpec:
     required: tuple[str, ...] = ()
     file_format: str = "csv"
     json_column: str | None = None
-    json_schema: str | None = None
+    nested: dict = field(default_factory=dict)
     renames: dict = field(default_factory=dict)
+    top_level: tuple[str, ...] = ()
     skip_rules: tuple[str, ...] = ()
     update_column: str | None = None
 
+    def landing_columns(self) -> tuple[str, ...]:
+        """Top-level text columns as delivered (JSON keys for JSON feeds)."""
+        return self.top_level or self.columns
+
     def typed_columns(self) -> tuple[str, ...]:
         """Column names after parsing, flattening and renaming."""
         return tuple(self.renames.get(c, c) for c in self.columns)
@@ -106,15 +112,14 @@ RATE_CURRENCIES = ("AED", "EUR", "GBP", "INR", "JPY")
 EXCHANGE_RATES = SourceSpec(
     name="exchange_rates",
     columns=("base", "date") + tuple(f"rates_{c}" for c in RATE_CURRENCIES),
+    top_level=("base", "date", "rates"),
     types={},
     keys=("BaseCurrency", "RateDate"),
     order=_ascending(*(f"rates_{c}" for c in RATE_CURRENCIES)),
     required=(),
     file_format="json",
     json_column="line",
-    json_schema="base string, date string, rates struct<"
-    + ", ".join(f"{c}: string" for c in RATE_CURRENCIES)
-    + ">",
+    nested={"rates": "struct<" + ", ".join(f"{c}: string" for c in RATE_CURRENCIES) + ">"},
     renames={"base": "BaseCurrency", "date": "RateDate"},
 )
 
