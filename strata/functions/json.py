@@ -30,3 +30,20 @@ def is_json_object(col: Column | str) -> Column:
     """TRUE for a parsable JSON object, FALSE for malformed text, NULL for NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.isNotNull(), F.json_object_keys(c).isNotNull())
+
+
+def top_level_text(col: Column | str) -> Column:
+    """A JSON object as ``map<string,string>``: member values as written text."""
+    return F.from_json(numbers_as_written(col), "map<string,string>")
+
+
+def rescued(col: Column | str, known: list[str]) -> Column:
+    """What a fixed set of top-level keys cannot hold.
+
+    The members outside ``known`` as a JSON object, NULL if there are none;
+    for text that is not a JSON object, the text itself.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    m = top_level_text(c)
+    extra = F.map_filter(m, lambda k, v: ~k.isin(*known)) if known else m
+    return F.when(m.isNull() & c.isNotNull(), c).when(F.size(extra) > 0, F.to_json(extra))

@@ -33,7 +33,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.json import numbers_as_written
+from strata.functions.json import rescued, top_level_text
 from strata.sources.store import Store
 
 LINEAGE = ("_rescued_data", "_PipelineRunId", "_IngestionTimestamp", "_source_file", "_landed_at")
@@ -110,14 +110,10 @@ def read_json_lines(spark: SparkSession, paths: list[str], known: list[str], evo
         for k in sorted(r["k"] for r in keys):
             if k not in cols:
                 cols.append(k)
-    parsed = lines.withColumn("_m", F.from_json(numbers_as_written(F.col("_line")), "map<string,string>"))
-    extra = F.map_filter(F.col("_m"), lambda k, v: ~k.isin(cols) if cols else F.lit(True))
-    rescued = (
-        F.when(F.col("_m").isNull() & F.col("_line").isNotNull(), F.col("_line"))
-        .when(F.size(extra) > 0, F.to_json(extra))
-    )
+    parsed = lines.withColumn("_m", top_level_text(F.col("_line")))
     out = parsed.select(
-        *[F.col("_m").getItem(c).alias(c) for c in cols], rescued.alias("_rescued_data"), "_path", "_mtime"
+        *[F.col("_m").getItem(c).alias(c) for c in cols],
+        rescued(F.col("_line"), cols).alias("_rescued_data"), "_path", "_mtime",
     )
     return out, cols
 
