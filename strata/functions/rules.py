@@ -67,7 +67,8 @@ def _between(r: Rule) -> tuple[Column, str]:
 
 
 def _date_format(r: Rule) -> tuple[Column, str]:
-    return ~is_calendar_date(r.column), f"{r.column} not in yyyy-MM-dd"
+    c = F.col(r.column)
+    return F.when(c.isNotNull(), ~is_calendar_date(c)), f"{r.column} not in yyyy-MM-dd"
 
 
 _BUILDERS: dict[str, Callable[[Rule], tuple[Column, str]]] = {

@@ -59,10 +59,11 @@ def detect_changes(cur: DataFrame, updates: DataFrame, key: str, tracked: Sequen
     """Update keys that are new or whose tracked attributes differ.
 
     Returns the update rows with ``change`` = ``new`` or ``moved`` and the
-    current tracked values as ``old_<attr>``.
+    current tracked values as ``old_<attr>``.  Keys match null-safely: a
+    NULL key is one key, as in the deduplication.
     """
-    c = cur.select(key, *[F.col(t).alias(f"old_{t}") for t in tracked], F.lit(True).alias("_known"))
-    j = updates.join(c, key, "left")
+    c = cur.select(F.col(key).alias("_ck"), *[F.col(t).alias(f"old_{t}") for t in tracked], F.lit(True).alias("_known"))
+    j = updates.join(c, updates[key].eqNullSafe(c["_ck"]), "left").drop("_ck")
     same = F.lit(True)
     for t in tracked:
         same = same & F.col(t).eqNullSafe(F.col(f"old_{t}"))
@@ -82,9 +83,11 @@ def apply_changes(
     history = dim.filter(~F.col(CURRENT))
     cur = dim.filter(F.col(CURRENT)).alias("c")
     upd = _checked_updates(updates, key, attrs).alias("u")
-    j = cur.join(upd, F.col(f"c.{key}") == F.col(f"u.{key}"), "full")
-    has_cur = F.col(f"c.{key}").isNotNull()
-    has_upd = F.col(f"u.{key}").isNotNull()
+    j = cur.withColumn("_in_c", F.lit(True)).alias("c").join(
+        upd.withColumn("_in_u", F.lit(True)).alias("u"), F.col(f"c.{key}").eqNullSafe(F.col(f"u.{key}")), "full"
+    )
+    has_cur = F.col("c._in_c").isNotNull()
+    has_upd = F.col("u._in_u").isNotNull()
     changed = has_cur & has_upd & ~_same(tracked, "c", "u")
     opens = has_upd & (~has_cur | changed)
     old = F.struct(
