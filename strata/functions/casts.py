@@ -2,9 +2,12 @@
 
 Landing feeds deliver every value as text.  A value converts only when its
 whole text (surrounding white space ignored) has the shape of the target
-type; anything else becomes NULL instead of failing the job.  Each cast is
-a regular-expression guard followed by Spark's ``try_cast``, so the work
-stays inside whole-stage code generation.
+type; anything else becomes NULL instead of failing the job.  Spark's
+``try_cast`` already rejects malformed integers and decimals; dates and
+timestamps get a regular-expression guard because the plain cast also
+accepts partial forms (``2025`` or ``2025-01-05 junk``), and decimals a
+guard against exponent notation.  All of it stays inside whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -30,10 +33,14 @@ _SHAPES = {
 }
 
 
+# Characters treated as surrounding white space.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trimmed(col: Column | str) -> Column:
-    """The text with leading and trailing white space (any kind) removed."""
+    """The text with leading and trailing white space removed."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def normalise_type(type_name: str) -> str:
@@ -58,11 +65,12 @@ def strict_cast(col: Column | str, type_name: str) -> Column:
     t = normalise_type(type_name)
     if t == "string":
         return c
-    shape = shape_of(t)
-    if shape is None:
-        return c.try_cast(t)
     text = trimmed(c)
-    return F.when(text.rlike(shape), text.try_cast(t))
+    if t in ("date", "timestamp"):
+        return F.when(text.rlike(_SHAPES[t]), text.try_cast(t))
+    if t.startswith("decimal") or t in ("double", "float"):
+        return F.when(~F.lower(text).contains("e"), text.try_cast(t))
+    return text.try_cast(t)
 
 
 def does_not_cast(col: Column | str, type_name: str) -> Column:
