@@ -39,6 +39,8 @@ from strata.sources.store import Store
 LINEAGE = ("_rescued_data", "_PipelineRunId", "_IngestionTimestamp", "_source_file", "_landed_at")
 _ARRIVAL = re.compile(r"/arrival=([0-9]{8}T[0-9]{12}Z)/")
 ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS'Z'"
+# A null marker no CSV field carries: only truly empty fields read as NULL.
+NO_TEXT = "\u0000"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOBS = {"csv": "*.csv", "json": "*.json", "parquet": "*.parquet"}
 
@@ -75,10 +77,15 @@ def _arrival(path_col: Column, mtime_col: Column) -> Column:
 
 
 def read_csv_group(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
-    """Files sharing one header, every field as text, extra fields rescued."""
+    """Files sharing one header, every field as text, extra fields rescued.
+
+    An unquoted empty field reads as NULL and a quoted empty field (``""``)
+    as empty text, so blanks and missing values stay apart.
+    """
     schema = ", ".join(f"`{c}` string" for c in header) + ", `_corrupt` string"
     df = (
         spark.read.option("header", "true")
+        .option("nullValue", NO_TEXT)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt")
         .schema(schema)
@@ -200,6 +207,7 @@ def ingest(
     max_files: int | None = None,
     on_batch: Callable[[int, IngestResult], None] | None = None,
     stop_after_batches: int | None = None,
+    glob: str | None = None,
 ) -> IngestResult:
     """Append every pending landing file of one source to ``bronze.<table>``.
 
@@ -207,14 +215,15 @@ def ingest(
     and which files this run appended.  ``stop_after_batches`` stops the
     stream early (an operator stop); the next call resumes from the
     checkpoint.  ``known_columns`` is the remembered schema; the returned
-    ``columns`` include any column discovered on the way.
+    ``columns`` include any column discovered on the way.  ``glob`` filters
+    file names (default by format, such as ``*.csv``).
     """
     result = IngestResult(source, columns=list(known_columns or []))
     stream = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", _GLOBS[file_format])
+        .option("pathGlobFilter", glob or _GLOBS[file_format])
     )
     if max_files:
         stream = stream.option("maxFilesPerTrigger", str(max_files))
