@@ -63,7 +63,7 @@ ORDERS = SourceSpec(
         "Channel": "string",
     },
     keys=("OrderID",),
-    # Any survivor would do for the reference; a total order makes it repeatable.
+    # Any survivor would be acceptable; a total order makes reruns pick the same one.
     order=_ascending("CustomerID", "ProductID", "OrderDate", "Quantity", "UnitPrice", "StoreCode", "Channel"),
     required=("OrderID", "CustomerID", "ProductID", "OrderDate"),
 )
@@ -101,7 +101,7 @@ CUSTOMERS = SourceSpec(
     order=(OrderKey("LastUpdated", descending=True),)
     + _ascending("FirstName", "LastName", "Email", "Phone", "City", "State"),
     required=("City", "State"),
-    # The phone rule is configured but silver never applied it; phone checks
+    # The phone rule is configured but not applied in silver; phone checks
     # run as their own report instead.
     skip_rules=("valid_phone",),
     update_column="LastUpdated",
