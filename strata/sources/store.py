@@ -67,19 +67,26 @@ class Store:
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         df.write.mode("append").parquet(self.path(layer, name))
 
-    def write_batch(self, df: DataFrame, layer: str, name: str, batch_id: int) -> None:
-        """Write one ingest batch; a replay of the same batch replaces it."""
+    def write_batch(self, df: DataFrame, layer: str, name: str, batch_id: int, partition_by: tuple = ()) -> None:
+        """Write one stream batch; a replay of the same batch replaces exactly its files.
+
+        ``partition_by`` adds leading partition columns (such as a date) so
+        readers can prune to the partitions they need.
+        """
         (
             df.withColumn(BATCH_COLUMN, F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
+            .partitionBy(*partition_by, BATCH_COLUMN)
             .parquet(self.path(layer, name))
         )
 
     def batch_count(self, layer: str, name: str, batch_id: int) -> int:
         return self.spark.read.parquet(f"{self.path(layer, name)}/{BATCH_COLUMN}={batch_id}").count()
 
+    def read_batch(self, layer: str, name: str, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(layer, name)).filter(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+
     def create(self, layer: str, name: str, schema: StructType | str) -> bool:
         """Create an empty table with ``schema`` unless it exists; True if created."""
         if self.exists(layer, name):
