@@ -73,6 +73,9 @@ class Store:
         ``partition_by`` adds leading partition columns (such as a date) so
         readers can prune to the partitions they need.
         """
+        if partition_by:
+            # One writer per partition value keeps files few and large.
+            df = df.repartition(*partition_by)
         (
             df.withColumn(BATCH_COLUMN, F.lit(batch_id))
             .write.mode("overwrite")
