@@ -3,10 +3,9 @@
 Landing feeds deliver every value as text.  A value converts only when its
 whole text (surrounding white space ignored) has the shape of the target
 type; anything else becomes NULL instead of failing the job.  Spark's
-``try_cast`` already rejects malformed integers and decimals; dates and
-timestamps get a regular-expression guard because the plain cast also
-accepts partial forms (``2025`` or ``2025-01-05 junk``), and decimals a
-guard against exponent notation.  All of it stays inside whole-stage code
+``try_cast`` already rejects malformed integers; the other types get a
+regular-expression guard, because the plain cast also accepts partial dates
+(``2025`` or ``2025-01-05 junk``), exponents and digits of other scripts.  All of it stays inside whole-stage code
 generation.
 """
 
@@ -16,22 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes accepted for each target type, matched against the trimmed text.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
-
-_SHAPES = {
-    "tinyint": INTEGER_TEXT,
-    "smallint": INTEGER_TEXT,
-    "int": INTEGER_TEXT,
-    "integer": INTEGER_TEXT,
-    "bigint": INTEGER_TEXT,
-    "long": INTEGER_TEXT,
-    "date": DATE_TEXT,
-    "timestamp": TIMESTAMP_TEXT,
-}
-
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 # Characters treated as surrounding white space.
 WHITESPACE = " \t\n\r\f\u000b"
@@ -47,13 +33,6 @@ def normalise_type(type_name: str) -> str:
     return type_name.strip().lower().replace(" ", "")
 
 
-def shape_of(type_name: str) -> str | None:
-    t = normalise_type(type_name)
-    if t.startswith("decimal") or t in ("double", "float"):
-        return DECIMAL_TEXT
-    return _SHAPES.get(t)
-
-
 def strict_cast(col: Column | str, type_name: str) -> Column:
     """Cast text to ``type_name``; text of the wrong shape becomes NULL.
 
@@ -66,10 +45,11 @@ def strict_cast(col: Column | str, type_name: str) -> Column:
     if t == "string":
         return c
     text = trimmed(c)
-    if t in ("date", "timestamp"):
-        return F.when(text.rlike(_SHAPES[t]), text.try_cast(t))
+    shape = {"date": DATE_TEXT, "timestamp": TIMESTAMP_TEXT}.get(t)
     if t.startswith("decimal") or t in ("double", "float"):
-        return F.when(~F.lower(text).contains("e"), text.try_cast(t))
+        shape = DECIMAL_TEXT
+    if shape:
+        return F.when(text.rlike(shape), text.try_cast(t))
     return text.try_cast(t)
 
 

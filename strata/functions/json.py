@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bare JSON number used as an object member value: ``: 0.9160`` followed by
-# ``,`` ``}`` or ``]``.  Quoting it keeps the number's text exactly as written
-# (Spark's parser would otherwise re-print it, e.g. 0.9160 -> 0.916).
-_BARE_NUMBER = r'(:\s*)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(\s*[,}\]])'
+# A string literal, or a bare JSON number.  Matching literals as well keeps the
+# numbers inside texts out of reach.
+_LITERAL_OR_NUMBER = (
+    r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![\w.+-])(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?![\w.+-])'
+)
 
 
 def numbers_as_written(col: Column | str) -> Column:
-    """Rewrite bare numeric member values as JSON strings of their own text."""
+    """Rewrite bare numbers as JSON strings of their own text.
+
+    Spark's parser would otherwise print them anew, such as 0.916 for 0.9160.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _BARE_NUMBER, '$1"$2"$3')
+    # Literals get two marks behind them, which go; numbers one on each side, which become quotes.
+    marked = F.regexp_replace(c, _LITERAL_OR_NUMBER, "$1\u0001$2\u0001")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
 
 
 def parse_json(col: Column | str, schema: str) -> Column:
@@ -33,17 +39,24 @@ def is_json_object(col: Column | str) -> Column:
 
 
 def top_level_text(col: Column | str) -> Column:
-    """A JSON object as ``map<string,string>``: member values as written text."""
-    return F.from_json(numbers_as_written(col), "map<string,string>")
+    """A JSON object as ``map<string,string>``.
+
+    Texts and numbers arrive as written, objects and arrays as JSON text whose
+    numbers stay numbers.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    plain = F.from_json(c, "map<string,string>")
+    written = F.from_json(numbers_as_written(c), "map<string,string>")
+    return F.transform_values(written, lambda k, v: F.when(F.element_at(plain, k).rlike(r"^[\[{]"), F.element_at(plain, k)).otherwise(v))
 
 
 def rescued(col: Column | str, known: list[str]) -> Column:
     """What a fixed set of top-level keys cannot hold.
 
-    The members outside ``known`` as a JSON object, NULL if there are none;
-    for text that is not a JSON object, the text itself.
+    The members outside ``known`` as a JSON object with their values unchanged,
+    NULL if there are none; for text that is not a JSON object, the text itself.
     """
     c = F.col(col) if isinstance(col, str) else col
-    m = top_level_text(c)
-    extra = F.map_filter(m, lambda k, v: ~k.isin(*known)) if known else m
-    return F.when(m.isNull() & c.isNotNull(), c).when(F.size(extra) > 0, F.to_json(extra))
+    members = F.try_variant_get(F.try_parse_json(c), "$", "map<string,variant>")
+    extra = F.map_filter(members, lambda k, v: ~k.isin(*known)) if known else members
+    return F.when(members.isNull() & c.isNotNull(), c).when(F.size(extra) > 0, F.to_json(extra))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import incremental, scd2, sales
 from strata.plans import customers as cust
-from strata.plans.silver import refine_source
+from strata.plans.silver import refine_source, spec_from_registry
 from strata.session import pin_utc, ts, utc_now_text
 from strata.sources import control, landing
 from strata.sources.store import Store
@@ -120,13 +120,15 @@ def refine_silver(p: Platform, run: Run) -> DataFrame:
     and the counts.  Returns one counts row per source.
     """
     rules = p.store.read(control.CONTROL, "quality_rules").collect()
+    registry = p.store.read(control.CONTROL, "schema_registry")
     out = []
     for src in control.active_sources(p.store):
         name, table = src["source_name"], src["target_table"]
-        spec = SOURCES.get(name)
-        if spec is None or not p.store.exists("bronze", table):
-            continue
+        if not p.store.exists("bronze", table):
+            continue  # nothing has landed yet
         bronze = p.store.read("bronze", table)
+        spec = SOURCES.get(name) or spec_from_registry(
+            name, registry.where(F.col("source_name") == name).collect(), bronze.columns)
         refined = refine_source(bronze, spec, rules, run.at)
         refined.gate.classified = refined.gate.classified.persist(StorageLevel.MEMORY_AND_DISK)
         p.store.overwrite(refined.silver, "silver", table)
@@ -195,8 +197,8 @@ def dimension_apply(p: Platform, run: Run) -> None:
 def run_pipeline(p: Platform, run: Run, seeds: dict[str, DataFrame] | None = None) -> DataFrame:
     """Files to gold in stage order, then one audit row for the run.
 
-    A failing stage stops the run; the audit row records FAILED and the
-    error goes to the error log.  Returns ``layer.table`` row counts.
+    A failing stage stops the run, a source that fails to load does not; either
+    way the audit row records FAILED and the error goes to the error log.  Returns ``layer.table`` row counts.
     """
     pin_utc(p.spark)
     start = utc_now_text()
@@ -204,8 +206,10 @@ def run_pipeline(p: Platform, run: Run, seeds: dict[str, DataFrame] | None = Non
     try:
         if seeds is not None:
             control.setup(p.store, seeds)
-        log = load_bronze(p, run)
-        appended = sum(r["records_processed"] for r in log.collect())
+        log = load_bronze(p, run).collect()
+        appended = sum(r["records_processed"] for r in log)
+        if any(r["status"] == "FAILED" for r in log):
+            status = "FAILED"  # the other sources still go on
         refine_silver(p, run)
         customer_increment_stage(p)
         dimension_initial_load(p, run)

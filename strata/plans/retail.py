@@ -9,13 +9,15 @@ scans to the result.
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import sales
-from strata.plans.silver import Refined, refine_source
-from strata.session import pin_utc, ts, utc_now_text
+from strata.operators.quality import MISSING, STATUS, UNDECIDED
+from strata.plans.silver import Refined, refine_source, rules_for
+from strata.session import checkpoint_root, pin_utc, ts, utc_now_text
 from strata.sources.feeds import quality_rule_rows, read_feed
 from strata.spec import SOURCES
 
@@ -47,7 +49,14 @@ class Retail:
         return self.refined(source, raw).silver.select(*spec.typed_columns())
 
     def fact(self) -> DataFrame:
-        return sales.fact_orders(self.valid("orders"), self.valid("products"), self.valid("customers"))
+        """The order fact over stored dimensions.
+
+        Stored rows have no partitioning of their own, so the join shuffles both
+        sides and Spark can split the walk-in customer's orders among tasks.
+        """
+        checkpoint_root(self.spark)
+        products, customers = (self.valid(s).checkpoint() for s in ("products", "customers"))
+        return sales.fact_orders(self.valid("orders"), products, customers)
 
 
 def silver_table(source: str):
@@ -170,3 +179,34 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue, cost and margin of each product sold, at the catalogue's one cost price."""
+    r = Retail(spark, data_dir)
+    sold = r.fact().groupBy("ProductID").agg(
+        F.sum("Quantity").cast("bigint").alias("Units"), sales.money(F.sum("SalesAmount")).alias("Revenue"))
+    products = sales.dim_products(r.valid("products")).select("ProductID", "ProductName", "Category", "Brand", "CostPrice")
+    cost = sales.money(F.col("Units").cast("decimal(20,0)") * F.col("CostPrice"))
+    margin = (F.col("Revenue") - F.col("Cost")).cast("decimal(33,2)")
+    return sold.join(products, "ProductID").withColumn("Cost", cost).withColumn("Margin", margin).select(
+        "ProductID", "ProductName", "Category", "Brand", "Units", "Revenue", "Cost", "Margin",
+        (F.col("Margin").cast("double") / F.col("Revenue").cast("double")).alias("MarginRate"))
+
+
+def quarantine_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that are in neither silver nor reject: incomplete ones, and those whose rules meet a NULL."""
+    r, parts = Retail(spark, data_dir), []
+    for source in ("orders", "products", "customers"):
+        spec = SOURCES[source]
+        ruled = [rule.column for rule in rules_for(spec, r.rule_rows)]
+
+        def reason(columns: Sequence[str]) -> Column:
+            return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"{c} is NULL")) for c in columns])
+
+        rows = r.refined(source).gate.classified.where(F.col(STATUS).isin(MISSING, UNDECIDED))
+        parts.append(rows.select(
+            F.lit(source).alias("source_name"), F.col(spec.keys[0]).cast("bigint").alias("record_key"),
+            F.col(STATUS).alias("status"),
+            F.when(F.col(STATUS) == MISSING, reason(spec.required)).otherwise(reason(ruled)).alias("RejectReason")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

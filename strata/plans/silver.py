@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from strata.functions.json import numbers_as_written, parse_json
 from strata.functions.rules import Rule, rules_from_rows
 from strata.operators.flatten import flatten
-from strata.operators.quality import REJECTED, STATUS, VALID, Gate, gate, stamp_processed
+from strata.operators.quality import REJECTED, STATUS, Gate, gate, stamp_processed
 from strata.operators.transform import keep_first, rename, safe_cast
 from strata.spec import SourceSpec
 
 LINEAGE = ("_source_file", "_landed_at")
+# Columns that the ingest adds to a bronze table.
+OWN_COLUMNS = ("_rescued_data", "_PipelineRunId", "_IngestionTimestamp", *LINEAGE)
 
 
 def json_fields(line: str, keys: Sequence[str]) -> list[Column]:
@@ -51,7 +53,20 @@ def typed(raw: DataFrame, spec: SourceSpec, keep: Sequence[str] = ()) -> DataFra
 
 
 def deduplicated(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    return keep_first(df, spec.keys, spec.order)
+    """One row per key; a source without keys keeps every row."""
+    return keep_first(df, spec.keys, spec.order) if spec.keys else df
+
+
+def spec_from_registry(name: str, registry: Sequence, stored: Sequence[str]) -> SourceSpec:
+    """The specification of a source that only the control tables know.
+
+    ``registry`` has the source's rows of column_name and expected_datatype;
+    stored columns that it lacks stay text.  No key and no column is required.
+    """
+    types = {r["column_name"]: r["expected_datatype"] for r in registry}
+    columns = [c for c in stored if c not in OWN_COLUMNS]
+    columns = [*columns, *(c for c in types if c not in columns)]
+    return SourceSpec(name, tuple(columns), {c: types.get(c, "string") for c in columns})
 
 
 def rules_for(spec: SourceSpec, rule_rows: Sequence) -> list[Rule]:
@@ -86,8 +101,3 @@ class Refined:
 def refine_source(raw: DataFrame, spec: SourceSpec, rule_rows: Sequence, at: Column) -> Refined:
     return Refined(spec, refine(raw, spec, rules_for(spec, rule_rows)), at)
 
-
-def valid_rows(raw: DataFrame, spec: SourceSpec, rule_rows: Sequence) -> DataFrame:
-    """Valid typed rows without the processing stamps (for downstream joins)."""
-    g = refine(raw, spec, rules_for(spec, rule_rows))
-    return g.classified.filter(F.col(STATUS) == VALID).select(*spec.typed_columns())

@@ -10,6 +10,8 @@ single-writer per table: two jobs must not rewrite the same table at once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,11 +60,30 @@ class Store:
 
     # -- writes ----------------------------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, name: str, reads_itself: bool = False) -> None:
-        """Replace the table's rows and schema with ``df``."""
+        """Replace the table's rows and schema with ``df``.
+
+        The new table is written apart and then takes the old one's place; the old
+        files move to ``_replaced``, where they stay until someone clears them.
+        """
         if reads_itself:
             checkpoint_root(self.spark)
             df = df.checkpoint(eager=True)
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        fs, target = self._fs(self.path(layer, name))
+        staged = f"{self.root}/_staged/{layer}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(staged)
+        # Until here the old table is whole; a failed write leaves it as it was.
+        if fs.exists(target):
+            aside = self._fs(f"{self.root}/_replaced/{layer}/{name}-{uuid.uuid4().hex}")[1]
+            fs.mkdirs(aside.getParent())
+            self._rename(fs, target, aside)
+        fs.mkdirs(target.getParent())
+        self._rename(fs, self._fs(staged)[1], target)
+        self.spark.catalog.refreshByPath(self.path(layer, name))
+
+    @staticmethod
+    def _rename(fs, old, new) -> None:
+        if not fs.rename(old, new):
+            raise OSError(f"cannot rename {old} to {new}")
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         df.write.mode("append").parquet(self.path(layer, name))
@@ -85,7 +106,19 @@ class Store:
         )
 
     def batch_count(self, layer: str, name: str, batch_id: int) -> int:
-        return self.spark.read.parquet(f"{self.path(layer, name)}/{BATCH_COLUMN}={batch_id}").count()
+        """Rows of one batch; 0 if it had none and so wrote no files."""
+        folder = f"{self.path(layer, name)}/{BATCH_COLUMN}={batch_id}"
+        fs, path = self._fs(folder)
+        return self.spark.read.parquet(folder).count() if fs.exists(path) else 0
+
+    def open_to_sql(self, layers=LAYERS) -> None:
+        """Let SQL text name every stored table as ``layer.table`` in this session."""
+        for layer in layers:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+            for name in self.tables(layer):
+                self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")  # the catalogue's entry; files stay
+                self.spark.catalog.createTable(f"`{layer}`.`{name}`", path=self.path(layer, name), source="parquet",
+                                               schema=self.spark.read.option("mergeSchema", "true").parquet(self.path(layer, name)).schema)
 
     def read_batch(self, layer: str, name: str, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name)).filter(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)

@@ -5,12 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.casts import strict_cast
+from strata.functions.casts import is_calendar_date, strict_cast
 from strata.functions.json import parse_json, rescued
 from strata.functions.rules import between, date_format, greater_than, valid_phone
 from strata.operators import incremental, scd2
 from strata.operators.flatten import flatten
 from strata.operators.quality import classify
+from strata.sources.store import Store
 
 
 def test_strict_casts(spark):
@@ -50,7 +51,7 @@ def test_json_numbers_as_written_and_rescue(spark):
     got = df.select(parse_json("line", "base string, rates struct<EUR: string, JPY: string>").alias("j"),
                     rescued("line", ["base", "rates"]).alias("r")).collect()
     assert got[0]["j"]["rates"]["EUR"] == "0.9160" and got[0]["j"]["rates"]["JPY"] is None
-    assert got[0]["r"] == '{"x":"1"}'
+    assert got[0]["r"] == '{"x":1}'
     assert got[1]["j"]["base"] is None and got[1]["r"] == '{"base": "US'
 
 
@@ -118,3 +119,28 @@ def test_upsert_later_wins_ties_to_delta(spark):
     delta = spark.createDataFrame([(1, "new", dt.datetime(2025, 1, 1)), (3, "add", None)], schema)
     got = {r["id"]: r["v"] for r in incremental.upsert(target, delta, ["id"], "ts").collect()}
     assert got == {1: "new", 2: "keep", 3: "add"}
+
+
+def test_json_numbers_inside_texts_stay(spark):
+    # A made-up line whose note looks like a member with a number.
+    line = '{"base": "USD", "note": "ratio: 5, ok", "n": -1.50, "list": [1, 2.0], "q": "a\\"b: 7,"}'
+    df = spark.createDataFrame([(line,)], "line string")
+    got = df.select(parse_json("line", "base string, note string, n string, list array<string>, q string").alias("j")).first()["j"]
+    assert (got["base"], got["note"], got["n"], got["list"], got["q"]) == ("USD", "ratio: 5, ok", "-1.50", ["1", "2.0"], 'a"b: 7,')
+
+
+def test_casts_refuse_other_digits_and_line_ends(spark):
+    df = spark.createDataFrame([("١٢", "2025-01-05\n"), ("12.005", "2025-01-05")], "d string, t string")
+    got = df.select(strict_cast("d", "decimal(10,2)").alias("d"), is_calendar_date("t").alias("t")).collect()
+    assert [(str(r["d"]), r["t"]) for r in got] == [("None", False), ("12.01", True)]
+
+
+def test_failed_overwrite_keeps_the_old_table_and_sql_reads_it(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.overwrite(spark.range(3), "gold", "numbers")
+    with pytest.raises(Exception, match="stop"):
+        store.overwrite(spark.range(9).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), "gold", "numbers")
+    store.open_to_sql(["gold"])
+    assert spark.sql("select sum(id) s from gold.numbers").first()["s"] == 3
+    store.overwrite(spark.range(5), "gold", "numbers")
+    assert store.count("gold", "numbers") == 5 and store.batch_count("gold", "numbers", 7) == 0
