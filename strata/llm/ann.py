@@ -52,21 +52,22 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([vectors, rest])
 
 
-def scan(query: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-    """Positions that may be among the k nearest, by squared distances over growing blocks of dimensions."""
+def scan(aim: np.ndarray, vectors: np.ndarray, far: np.ndarray, k: int) -> np.ndarray:
+    """Positions that may be among the k nearest; ``far`` has the squared distances over the first block."""
     size, alive = vectors.shape[1], np.arange(len(vectors))
-    # The first k rows set the bound that others must meet.
-    bound = np.partition(((vectors[:8 * k] - query) ** 2).sum(axis=1), k - 1)[k - 1] if len(vectors) > k else np.inf
-    far = np.zeros(len(vectors))
-    for at in range(0, size, STEP):
-        if len(alive) <= k:
+    if len(vectors) <= k:
+        return alive
+    # Of the rows that look nearest, the k-th sets the bound that all others must meet.
+    close = np.argpartition(far, min(4 * k, len(far) - 1))[:4 * k]
+    bound = np.partition(((vectors[close] - aim) ** 2).sum(axis=1), k - 1)[k - 1]
+    for seen in range(STEP, size + STEP, STEP):
+        slack = (1 + TRUST / np.sqrt(seen)) ** 2 * seen / size if seen < size else 1
+        keep = far <= bound * slack + 1e-9
+        alive, far = alive[keep], far[keep]
+        if seen >= size or len(alive) <= k:
             break
-        part = vectors[alive, at:at + STEP] - query[at:at + STEP]
+        part = vectors[alive, seen:seen + STEP] - aim[seen:seen + STEP]
         far = far + np.einsum("ij,ij->i", part, part)
-        seen = min(at + STEP, size)
-        slack = (1 + TRUST / np.sqrt(seen)) ** 2 if seen < size else 1 + 1e-9
-        keep = far <= bound * slack * seen / size
-        alive, far = alive[keep], far[keep]
     return alive
 
 
@@ -75,7 +76,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, list
     """Each query's k largest inner products found: query_id, rank (from 1), id, score.
 
     Both tables have id (long) and vector (array of float or double); other columns
-    are left behind.  There are ``lists`` lists (default: one for each 1000 vectors, at most
+    are left behind.  There are ``lists`` lists (default: one for each 4096 vectors, at most
     1024); a query scans the nearest, a ``probed`` share of all, and more if those hold
     fewer than k others.  The default suits vectors with little grouping; where they
     form clear groups, a much smaller share finds as many.  Ids are unique, and a query passes over its own.  Vectors
@@ -96,7 +97,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, list
     sample = vectors.where(share).select("vector").toPandas()["vector"]  # about SAMPLE rows
     if sample.empty:
         sample = vectors.select("vector").limit(SAMPLE).toPandas()["vector"]
-    centres = fitted_centres(lifted(np.stack(sample), longest), lists or min(1024, max(1, total // 1000)))
+    centres = fitted_centres(lifted(np.stack(sample), longest), lists or min(1024, max(1, total // CELL)))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,19 +132,24 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, list
         F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("row"))
 
     def search(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(asked) and len(given):
             turn = rotation(size + 1)
             ids, raw = given["id"].to_numpy(), np.stack(given["vector"])
             turned = lifted(raw, longest) @ turn
-            for query, vector in zip(asked["id"], asked["vector"]):
-                aim = np.append(vector, 0) * (longest / np.linalg.norm(vector)) @ turn
-                near = scan(aim, turned, k + 1)
+            first = np.ascontiguousarray(turned[:, :STEP])
+            wanted = np.stack(asked["vector"])
+            aims = np.column_stack([wanted * (longest / np.linalg.norm(wanted, axis=1))[:, None], np.zeros(len(wanted))]) @ turn
+            for at, (query, vector, aim) in enumerate(zip(asked["id"], wanted, aims)):
+                if at % 256 == 0:  # the first block of dimensions, for many queries together
+                    some = aims[at:at + 256, :STEP]
+                    far = (some ** 2).sum(axis=1)[:, None] + (first ** 2).sum(axis=1) - 2 * some @ first.T
+                near = scan(aim, turned, far[at % 256], k + 1)
                 near = near[ids[near] != query]
                 score = (raw[near] * vector).sum(axis=1)
                 best = np.lexsort((ids[near], -score))[:k]
-                found.append(pd.DataFrame({"query_id": query, "id": ids[near][best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
+                found.append((np.full(len(best), query), ids[near][best], score[best]))
+        return pd.DataFrame(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*found)))))
 
     found = asked.groupBy("cell", "row").cogroup(given.groupBy("cell", "row")).applyInPandas(
         search, "query_id long, id long, score double")
