@@ -26,6 +26,8 @@ from strata.llm.tokens import word_ids
 POLYNOMIAL = 0x82F63B78
 #: Bytes of the blocks whose checksums are taken side by side.
 BLOCK = 256
+#: Records framed or checked together.
+SLICE = 1000
 #: The document id written for a row without one.
 NO_ID = -(1 << 63)
 
@@ -90,6 +92,13 @@ def unframed(frames: list[bytes]) -> list[bytes]:
     return records
 
 
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, few enough at a time that their copies take little memory."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            yield batch[at:at + SLICE].reset_index(drop=True)
+
+
 def opened(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder, and the folder's path there."""
     if path.startswith("file:"):
@@ -115,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, w
         store.create_dir(f"{folder}/data", recursive=True)
         ids_of, name, at, start = word_ids(tokenizer).of, f"{uuid.uuid4().hex}.tokens", 0, 0
         with store.open_output_stream(f"{folder}/data/{name}") as file:
-            for batch in batches:
+            for batch in slices(batches):
                 tokens = [np.frombuffer(ids_of(text) + end, "<u4") for text in batch["text"]]
                 if not wide and max((t.max() for t in tokens), default=0) >> 16:
                     raise ValueError("ids beyond 65,535 need wide=True")
@@ -153,7 +162,7 @@ def read_token_files(index: DataFrame, path: str, wide: bool = False) -> DataFra
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = opened(path)
-        for batch in batches:
+        for batch in slices(batches):
             frames = []
             follows = (batch["file"] == batch["file"].shift()) & (batch["offset"] == (batch["offset"] + batch["bytes"]).shift())
             for _, run in batch.groupby((~follows).cumsum()):

@@ -16,8 +16,8 @@ SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: A word of Latin letters with at most one space or line break before it and marks after it.
 PLAIN = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|)]*)")
-#: Words a worker keeps before it starts afresh (about 250 bytes each).
-WORDS_KEPT = 1_000_000
+#: Words a worker keeps before it starts afresh (about 200 bytes each).
+WORDS_KEPT = 600_000
 
 
 class WordIds(dict):
