@@ -21,7 +21,7 @@ from strata.llm.topk import ranked
 #: Rows of the sample that the centres are fitted on, and rows that one task scans at most.
 SAMPLE, CELL = 20_000, 4096
 #: Dimensions of a block, and how many standard errors a candidate may look too far away.
-STEP, TRUST = 16, 2.1
+STEP, TRUST = 32, 2.1
 
 
 def fitted_centres(sample: np.ndarray, lists: int, turns: int = 12, seed: int = 7) -> np.ndarray:
@@ -115,13 +115,17 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, list
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for query, vector in zip(batch["id"], batch["vector"]):
-                aim = np.append(vector, 0) * (longest / np.linalg.norm(vector))
-                near = nearest(aim[None], centres, len(centres))[0]
+            if not len(batch):
+                continue
+            aims = np.stack(batch["vector"])
+            aims = np.column_stack([aims * (longest / np.linalg.norm(aims, axis=1))[:, None], np.zeros(len(aims))])
+            taken = []
+            for near in nearest(aims, centres, len(centres)):
                 enough = int(np.searchsorted(held[near].cumsum(), k + 1)) + 1
                 near = near[:max(int(np.ceil(probed * len(near))), enough)]
-                cell = np.concatenate([np.arange(first[c], first[c] + cells[c]) for c in near])
-                yield pd.DataFrame({"id": query, "vector": [vector] * len(cell), "cell": cell})
+                taken.append(np.concatenate([np.arange(first[c], first[c] + cells[c]) for c in near]))
+            rows = np.repeat(np.arange(len(batch)), [len(t) for t in taken])
+            yield batch.iloc[rows].assign(cell=np.concatenate(taken))
 
     row = F.pmod(F.xxhash64("id"), F.lit(down)).cast("int")
     asked = queries.mapInPandas(probe, "id long, vector array<double>, cell long").withColumn("row", row)
