@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.transform import keep_first
@@ -84,11 +84,8 @@ def replay_marks(
     so every (key, file) row opens an interval of steps with a fixed
     survivor.  The marks follow from the interval starts; increment sizes
     come from +1/-1 events at interval bounds, summed per step.  The work
-    is linear in the rows; only one value per file reaches the driver.
+    is linear in the rows, and the plan does not grow with the number of files.
     """
-    spark = typed_rows.sparkSession
-    from pyspark.sql import Window
-
     files = typed_rows.groupBy("_source_file").agg(F.min("_landed_at").alias("_t"))
     steps = files.withColumn(
         "step", F.row_number().over(Window.orderBy("_t", "_source_file"))
@@ -105,28 +102,27 @@ def replay_marks(
     )
     intervals = classify_fn(surv).filter(F.col("_status") == "valid").select("step", "_next", by).cache()
 
-    n = steps.count()
-    starts = {r["step"]: r["_m"] for r in intervals.groupBy("step").agg(F.max(by).alias("_m")).collect()}
-    marks: list = [None]
-    for k in range(1, n + 1):
-        prev, top = marks[-1], starts.get(k)
-        marks.append(top if prev is None else (prev if top is None else max(prev, top)))
-    before = F.array(*[F.lit(m).cast("timestamp") for m in marks[:n]])
-    counted = F.size(F.filter(before, lambda m: m.isNull() | (F.col(by) > m)))
-    hi = F.least(F.coalesce(F.col("_next"), F.lit(n + 1)), counted + 1)
-    events = intervals.filter(hi > F.col("step")).select(
+    # One row per file from here on: the mark before and after it, and the step that set the first mark.
+    so_far = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = (
+        steps.join(intervals.groupBy("step").agg(F.max(by).alias("_top")), "step", "left")
+        .withColumn("mark_after", F.max("_top").over(so_far))
+        .withColumn("_before", F.lag("mark_after").over(Window.orderBy("step")))
+        .withColumn("_first", F.min(F.when(F.col("mark_after").isNotNull(), F.col("step"))).over(Window.partitionBy()))
+    )
+    # A dated survivor is taken at its first step or never, as the mark then reaches it.  One
+    # without a date is taken again at every step until there is a mark.
+    fresh = F.col("_before").isNull() | (F.col(by) > F.col("_before"))
+    undated_end = F.coalesce(F.least("_next", F.col("_first") + 1), F.lit(2**31 - 1))
+    hi = F.when(F.col(by).isNull(), undated_end).when(fresh, F.col("step") + 1).otherwise(F.col("step"))
+    events = intervals.join(marks.select("step", "_before", "_first"), "step").filter(hi > F.col("step")).select(
         F.explode(F.array(
             F.struct(F.col("step").alias("k"), F.lit(1).alias("d")),
             F.struct(hi.alias("k"), F.lit(-1).alias("d")),
         )).alias("e")
     ).groupBy(F.col("e.k").alias("step")).agg(F.sum("e.d").alias("d"))
-    mark_rows = spark.createDataFrame(
-        [(k, marks[k]) for k in range(1, n + 1)], "step int, mark_after timestamp"
-    )
-    running = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        steps.join(events, "step", "left")
-        .join(mark_rows, "step", "left")
-        .withColumn("increment_rows", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(running).cast("bigint"))
+        marks.join(events, "step", "left")
+        .withColumn("increment_rows", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(so_far).cast("bigint"))
         .select("_source_file", F.col("step").cast("int").alias("step"), "increment_rows", "mark_after")
     )
