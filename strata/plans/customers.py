@@ -97,11 +97,6 @@ def customer_city_override(spark: SparkSession, data_dir: str) -> DataFrame:
     return override(s, "City", F.col(KEY) == SAMPLE_CUSTOMER, "Tamsk")
 
 
-def _customers_mark(spark: SparkSession, data_dir: str):
-    rows = read_table(spark, data_dir, "watermark_state").filter(F.col("source_name") == "customers").collect()
-    return rows[0]["watermark_value"] if rows else None
-
-
 def customer_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Retail(spark, data_dir)
     marks = read_table(spark, data_dir, "watermark_state").filter(F.col("source_name") == "customers")
