@@ -51,7 +51,7 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], by: str) ->
     return keep_first(both, keys, order).drop("_side")
 
 
-def _sort_encoding(order: Sequence[OrderKey], types: dict) -> list[Column]:
+def sort_encoding(order: Sequence[OrderKey], types: dict) -> list[Column]:
     """Struct fields whose ascending order equals ``order`` with NULLs last."""
     out: list[Column] = []
     for k in order:
@@ -93,7 +93,7 @@ def replay_marks(
     rows = typed_rows.join(steps, "_source_file")
     fields = [c for c in typed_rows.columns if c not in ("_source_file", "_landed_at")]
     best = keep_first(rows, [key, "step"], order)
-    enc = F.struct(*[e.alias(f"_o{i}") for i, e in enumerate(_sort_encoding(order, types))],
+    enc = F.struct(*[e.alias(f"_o{i}") for i, e in enumerate(sort_encoding(order, types))],
                    F.struct(*fields).alias("_row"))
     w = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nxt = F.lead("step").over(Window.partitionBy(key).orderBy("step"))

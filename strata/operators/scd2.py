@@ -32,13 +32,6 @@ def initial_versions(updates: DataFrame, key: str, attrs: Sequence[str], at: Col
     )
 
 
-def initial_load(dim: DataFrame | None, updates: DataFrame, key: str, attrs: Sequence[str], at: Column) -> DataFrame:
-    """The dimension after a first load: unchanged unless it was empty."""
-    if dim is not None and not dim.isEmpty():
-        return dim
-    return initial_versions(updates, key, attrs, at)
-
-
 def current(dim: DataFrame) -> DataFrame:
     return dim.filter(F.col(CURRENT))
 

@@ -3,7 +3,7 @@ plus the keyed deduplication used by every refine job."""
 
 from __future__ import annotations
 
-from typing import Iterable, Mapping, Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,12 +47,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[OrderKey] | S
     return df.withColumn("_survivor", F.row_number().over(w)).filter("_survivor = 1").drop("_survivor")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], by: str, tie_break: Iterable[str] = ()) -> DataFrame:
-    """Newest row per key by ``by`` (NULL times last), ties by ``tie_break`` ascending."""
-    order = [OrderKey(by, descending=True)] + [OrderKey(c) for c in tie_break]
-    return keep_first(df, keys, order)
-
-
 def missing_required(required: Sequence[str]) -> Column:
     """TRUE when any required column is NULL."""
     if not required:

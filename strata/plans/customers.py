@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import incremental, scd2
 from strata.operators.quality import classify
-from strata.operators.transform import keep_first, override
+from strata.operators.transform import keep_first, lookup, override
 from strata.plans.retail import Retail
 from strata.plans.silver import rules_for, typed
 from strata.session import ts
@@ -78,9 +78,7 @@ def detect_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = applied_dimension(Retail(spark, data_dir))
-    return dim.filter(F.col(KEY) == SAMPLE_CUSTOMER).select(
-        KEY, "City", "State", scd2.START, scd2.END, scd2.CURRENT
-    )
+    return lookup(dim, KEY, SAMPLE_CUSTOMER, [KEY, "City", "State", scd2.START, scd2.END, scd2.CURRENT])
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:

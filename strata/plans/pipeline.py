@@ -8,6 +8,7 @@ through the store's tables.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -60,80 +61,86 @@ def load_bronze(p: Platform, run: Run, max_files: int | None = None) -> DataFram
     """Load every pending file of each active source; one log row per source.
 
     A failing source is logged FAILED (and in the error log) and the others
-    still load.  Progress (last file and its arrival) moves only for
-    sources that loaded something.
+    still load.  A batch's new columns and its latest file are stored before the
+    batch counts as taken, so a stopped run leaves no gap in them.  A source whose
+    optional control column ``multi_line`` is Y may have line breaks in quoted fields.
     """
     pin_utc(p.spark)
-    rows, progress = [], []
+    rows = []
     for src in control.active_sources(p.store):
-        name, table = src["source_name"], src["target_table"]
+        name = src["source_name"]
+
+        def record(batch_id: int, result: landing.IngestResult) -> None:
+            control.remember_columns(p.store, name, result.columns)
+            if result.latest:
+                record_progress(p, name, *result.latest)
+
         try:
             path = p.landing_dir(src["source_path"])
             if not _exists(p.spark, path):
                 raise FileNotFoundError(f"landing folder of source {name} does not exist: {path}")
-            known = control.remembered_columns(p.store, name)
             res = landing.ingest(
-                p.spark, name, path, src["file_format"], p.store, table, p.checkpoint(name),
-                run.run_id, run.at, known_columns=known, max_files=max_files,
+                p.spark, name, path, src["file_format"], p.store, src["target_table"], p.checkpoint(name),
+                run.run_id, run.at, known_columns=control.remembered_columns(p.store, name), max_files=max_files,
+                on_batch=record, multi_line=src.asDict().get("multi_line") == "Y",
             )
-            control.remember_columns(p.store, name, res.columns, res.files[0] if res.files else None)
             rows.append((name, "SUCCESS", res.rows, None))
-            if res.rows:
-                progress.append(name)
         except Exception as e:  # one source's failure must not stop the others
             msg = f"{name}: {type(e).__name__}: {e}"
             rows.append((name, "FAILED", 0, msg))
             control.log_error(p.store, BRONZE_PIPELINE, msg, run.at)
     for name, status, n, err in rows:
         control.log_source(p.store, BRONZE_PIPELINE, name, status, n, run.at, err)
-    if progress:
-        record_progress(p, run, progress)
-    log = p.spark.createDataFrame(
+    return p.spark.createDataFrame(
         [(BRONZE_PIPELINE, n, s, c, e) for n, s, c, e in rows],
         "pipeline_name string, source_name string, status string, records_processed bigint, error_message string",
     )
-    return log
-
-
-def record_progress(p: Platform, run: Run, sources: list[str]) -> None:
-    """Store the latest-landed file each source took in this run."""
-    cfg = {r["source_name"]: r["target_table"] for r in control.active_sources(p.store)}
-    parts = []
-    for name in sources:
-        b = p.store.read("bronze", cfg[name]).filter(F.col("_PipelineRunId") == run.run_id)
-        last = b.agg(F.max(F.struct("_landed_at", "_source_file")).alias("m"))
-        parts.append(last.select(
-            F.lit(name).alias("source_name"),
-            F.col("m._source_file").alias("last_processed_file"),
-            F.col("m._landed_at").alias("last_processed_timestamp"),
-        ))
-    u = parts[0]
-    for x in parts[1:]:
-        u = u.unionByName(x)
-    control.update_marks(p.store, u)
+
+
+def record_progress(p: Platform, source: str, landed_at: datetime, file: str) -> None:
+    """Store the latest-landed file that a source has taken."""
+    row = p.spark.createDataFrame([(source, file, landed_at)],
+                                  "source_name string, last_processed_file string, last_processed_timestamp timestamp")
+    control.update_marks(p.store, row)
 
 
 def refine_silver(p: Platform, run: Run) -> DataFrame:
-    """Rebuild silver and reject for each active source from all of bronze.
+    """Refresh silver and reject of each active source from bronze.
 
-    The classified rows are computed once (persisted) and feed both writes
-    and the counts.  Returns one counts row per source.
+    A source of load type ``full`` is rebuilt from all of bronze.  One of type
+    ``incremental`` refines only what was ingested after silver was last written and
+    merges it by key: the later update wins, and rows without a key are added.  The
+    classified rows are computed once (persisted) and feed both writes and the
+    counts.  Returns one counts row per source, over the rows refined now.
     """
-    rules = p.store.read(control.CONTROL, "quality_rules").collect()
-    registry = p.store.read(control.CONTROL, "schema_registry")
+    s = p.store
+    rules = s.read(control.CONTROL, "quality_rules").collect()
+    registry = s.read(control.CONTROL, "schema_registry")
     out = []
-    for src in control.active_sources(p.store):
+    for src in control.active_sources(s):
         name, table = src["source_name"], src["target_table"]
-        if not p.store.exists("bronze", table):
+        if not s.exists("bronze", table):
             continue  # nothing has landed yet
-        bronze = p.store.read("bronze", table)
+        bronze, stored = s.read("bronze", table), None
         spec = SOURCES.get(name) or spec_from_registry(
             name, registry.where(F.col("source_name") == name).collect(), bronze.columns)
+        if src["load_type"] == "incremental" and s.exists("silver", table):
+            stored = s.read("silver", table)
+            since = ts(stored.select(F.max("_ProcessedTimestamp").cast("string")).first()[0] or "0001-01-01 00:00:00")
+            bronze = bronze.where(F.col("_IngestionTimestamp") > since)
         refined = refine_source(bronze, spec, rules, run.at)
         refined.gate.classified = refined.gate.classified.persist(StorageLevel.MEMORY_AND_DISK)
-        p.store.overwrite(refined.silver, "silver", table)
-        p.store.overwrite(refined.reject, "reject", table)
         c = refined.gate.counts().first()
+        silver, reject = refined.silver, refined.reject
+        if stored is not None:
+            # Rejects newer than silver stem from a run that stopped between the two writes.
+            earlier = s.read("reject", table).where(F.col("_ProcessedTimestamp") <= since)
+            reject = earlier.unionByName(reject, allowMissingColumns=True)
+            silver = (incremental.upsert(stored, silver, spec.keys, spec.update_column)
+                      if spec.keys and spec.update_column else stored.unionByName(silver, allowMissingColumns=True))
+        if stored is None or c["deduplicated"]:
+            s.overwrite(reject, "reject", table)
+            s.overwrite(silver, "silver", table)
         out.append((name, bronze.count(), *[c[k] for k in ("deduplicated", "missing", "rejected", "undecided", "valid")]))
         refined.gate.classified.unpersist()
     return p.spark.createDataFrame(
@@ -191,7 +198,7 @@ def dimension_apply(p: Platform, run: Run) -> None:
     dim = s.read("gold", "dim_customers")
     upd = s.read("silver", "customers").select(*cust.SILVER_COLUMNS)
     new = scd2.apply_changes(dim, upd, cust.KEY, cust.ATTRS, cust.TRACKED, run.at)
-    s.overwrite(new, "gold", "dim_customers", reads_itself=True)
+    s.overwrite(new, "gold", "dim_customers")
 
 
 def run_pipeline(p: Platform, run: Run, seeds: dict[str, DataFrame] | None = None) -> DataFrame:

@@ -100,22 +100,22 @@ def remembered_columns(store: Store, source: str) -> list[str]:
     return [r["column_name"] for r in sorted(rows, key=lambda r: r["position"])]
 
 
-def remember_columns(store: Store, source: str, columns: list[str], first_file: str | None) -> None:
-    """Add newly seen columns to the source's schema history (never drop any)."""
+def remember_columns(store: Store, source: str, columns: dict) -> None:
+    """Add newly seen columns, each with the file that first had it, to the schema history (never drop any)."""
     known = remembered_columns(store, source)
     new = [c for c in columns if c not in known]
     if not new:
         return
-    rows = [(source, c, first_file, len(known) + i + 1) for i, c in enumerate(new)]
+    rows = [(source, c, columns[c], len(known) + i + 1) for i, c in enumerate(new)]
     store.append(store.spark.createDataFrame(rows, SCHEMA_HISTORY), CONTROL, "schema_history")
 
 
 def update_marks(store: Store, updates: DataFrame) -> None:
     """Rewrite ``watermark_state`` with per-source progress and mark updates.
 
-    ``updates`` has ``source_name`` and any of ``last_processed_file``,
-    ``last_processed_timestamp`` and ``watermark_value``; NULL keeps the old
-    value and marks never move backwards.
+    ``updates`` has ``source_name`` and ``watermark_value``, or ``last_processed_file``
+    with its ``last_processed_timestamp``, or all three; NULL keeps the old value and
+    neither moves backwards.
     """
     marks = store.read(CONTROL, "watermark_state")
     u = updates.select(
@@ -123,10 +123,10 @@ def update_marks(store: Store, updates: DataFrame) -> None:
     )
     j = marks.join(u, "source_name", "left")
     cols = {}
-    for c in ("last_processed_file", "last_processed_timestamp"):
-        if f"_new_{c}" in j.columns:
-            cols[c] = F.coalesce(F.col(f"_new_{c}"), F.col(c))
+    if "_new_last_processed_timestamp" in j.columns:
+        old, new = F.col("last_processed_timestamp"), F.col("_new_last_processed_timestamp")
+        for c in ("last_processed_file", "last_processed_timestamp"):
+            cols[c] = F.when(new.isNotNull() & (old.isNull() | (new >= old)), F.col(f"_new_{c}")).otherwise(F.col(c))
     if "_new_watermark_value" in j.columns:
         cols["watermark_value"] = F.greatest(F.col("watermark_value"), F.col("_new_watermark_value"))
-    out = j.withColumns(cols).select(*marks.columns)
-    store.overwrite(out, CONTROL, "watermark_state", reads_itself=True)
+    store.overwrite(j.withColumns(cols).select(*marks.columns), CONTROL, "watermark_state")

@@ -40,7 +40,3 @@ def landed_before(df: DataFrame, instant: str, inclusive: bool = False) -> DataF
 def quality_rule_rows(spark: SparkSession, data_dir: str) -> list:
     """The configured rules (a handful of control rows) for the driver."""
     return read_table(spark, data_dir, "quality_rules").collect()
-
-
-def source_config_rows(spark: SparkSession, data_dir: str) -> list:
-    return read_table(spark, data_dir, "source_config").collect()

@@ -20,13 +20,15 @@ as a whole if the batch is replayed after a failure, so every landing row
 reaches bronze exactly once across stops and restarts.  A file is known by
 its path: the same content under a new name is a new file.
 
-Only file paths, CSV header lines and schemas reach the driver.
+Only the paths, CSV header lines and schemas of one batch reach the driver.
 """
 
 from __future__ import annotations
 
-import json
+import csv
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -43,14 +45,20 @@ ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS'Z'"
 NO_TEXT = "\u0000"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOBS = {"csv": "*.csv", "json": "*.json", "parquet": "*.parquet"}
+#: Files of a batch unless the caller says otherwise, and CSV headers opened at the same time.
+MAX_FILES, HEADER_READERS = 1000, 16
 
 
 @dataclass
 class IngestResult:
+    """What one call appended: ``columns`` maps each column to the file that first had it (None if known before)."""
+
     source: str
     rows: int = 0
     files: list = field(default_factory=list)
-    columns: list = field(default_factory=list)
+    columns: dict = field(default_factory=dict)
+    #: (arrival, name) of the latest file that brought rows.
+    latest: tuple | None = None
 
 
 def first_line(spark: SparkSession, path: str) -> str:
@@ -68,17 +76,19 @@ def first_line(spark: SparkSession, path: str) -> str:
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
-    return [h.strip().strip('"') for h in first_line(spark, path).split(",")]
+    return [h.strip() for h in next(csv.reader([first_line(spark, path)]), [])]
 
 
-def _arrival(path_col: Column, mtime_col: Column) -> Column:
+def arrival(path_col: Column, mtime_col: Column) -> Column:
     from_path = F.regexp_extract(path_col, _ARRIVAL.pattern, 1)
     return F.when(from_path != "", F.to_timestamp(from_path, ARRIVAL_FORMAT)).otherwise(mtime_col)
 
 
-def read_csv_group(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
+def read_csv_group(spark: SparkSession, paths: list[str], header: list[str], multi_line: bool = False) -> DataFrame:
     """Files sharing one header, every field as text, extra fields rescued.
 
+    With ``multi_line`` a quoted field may hold line breaks; such files are not split among tasks.
+
     An unquoted empty field reads as NULL and a quoted empty field (``""``)
     as empty text, so blanks and missing values stay apart.
     """
@@ -86,7 +96,7 @@ def read_csv_group(spark: SparkSession, paths: list[str], header: list[str]) ->
     df = (
         spark.read.option("header", "true")
         .option("nullValue", NO_TEXT)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "PERMISSIVE").option("multiLine", multi_line)
         .option("columnNameOfCorruptRecord", "_corrupt")
         .schema(schema)
         .csv(paths)
@@ -99,28 +109,32 @@ def read_csv_group(spark: SparkSession, paths: list[str], header: list[str]) ->
     )
 
 
-def read_json_lines(spark: SparkSession, paths: list[str], known: list[str], evolve: bool) -> tuple[DataFrame, list[str]]:
+def read_json_lines(spark: SparkSession, paths: list[str], known: dict, evolve: bool) -> tuple[DataFrame, dict]:
     """JSON lines as text columns of the known top-level keys.
 
-    With ``evolve`` keys seen for the first time join the schema; otherwise
-    they go to ``_rescued_data`` as a JSON object.  A malformed line keeps
-    all columns NULL and is rescued whole.
+    With ``evolve`` keys seen for the first time join the schema, in the order in
+    which the files hold them; otherwise they go to ``_rescued_data`` as a JSON
+    object.  A malformed line keeps all columns NULL and is rescued whole.
     """
-    lines = spark.read.text(paths).select(
+    text = spark.read.text(paths)
+    lines = text.select(
         F.col("value").alias("_line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
     )
-    cols = list(known)
+    cols = dict(known)
     if evolve:
-        keys = lines.select(F.explode(F.json_object_keys("_line")).alias("k")).distinct().collect()
-        for k in sorted(r["k"] for r in keys):
-            if k not in cols:
-                cols.append(k)
+        keys = text.select(
+            arrival(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")).alias("at"),
+            F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"), F.posexplode(F.json_object_keys("value")).alias("pos", "key"))
+        first = keys.groupBy("key").agg(F.min(F.struct("at", "file", "block", "line", "pos")).alias("first"))
+        for r in first.orderBy("first").select("key", "first.file").collect():
+            cols.setdefault(r["key"], r["file"])
     parsed = lines.withColumn("_m", top_level_text(F.col("_line")))
     out = parsed.select(
         *[F.col("_m").getItem(c).alias(c) for c in cols],
-        rescued(F.col("_line"), cols).alias("_rescued_data"), "_path", "_mtime",
+        rescued(F.col("_line"), list(cols)).alias("_rescued_data"), "_path", "_mtime",
     )
     return out, cols
 
@@ -136,32 +150,40 @@ def read_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def rescue_unknown(df: DataFrame, names: list[str], cols: dict) -> DataFrame:
+    """Move those of the delivered columns that are not in ``cols`` into ``_rescued_data``."""
+    unknown = [c for c in names if c not in cols]
+    if not unknown:
+        return df
+    held = F.coalesce(*[F.col(f"`{c}`") for c in unknown]).isNotNull()
+    extra = F.when(held, F.to_json(F.struct(*[F.col(f"`{c}`") for c in unknown])))
+    return df.withColumn("_rescued_data", F.coalesce(F.col("_rescued_data"), extra)).drop(*unknown)
+
+
 def read_landing_batch(
-    spark: SparkSession, paths: list[str], file_format: str, known: list[str], evolve: bool = True
-) -> tuple[DataFrame, list[str]]:
-    """Read one batch of landing files; returns rows and the (grown) column list.
-
-    CSV files are grouped by header and each group read with its own
-    header, so columns align by name even when a later file adds or
-    reorders them.  Without ``evolve`` columns outside ``known`` are
-    rescued instead of added.
+    spark: SparkSession, paths: list[str], file_format: str, known: dict, evolve: bool = True, multi_line: bool = False
+) -> tuple[DataFrame, dict]:
+    """Read one batch of landing files, given in order of arrival.
+
+    Returns the rows and the known columns with any new ones, each mapped to the
+    file that first had it (for Parquet, whose schemas are merged, the batch's
+    first file).  CSV files are grouped by header and each group read with its own
+    header, so columns align by name even when a later file adds or reorders them.
+    Without ``evolve`` columns outside ``known`` are rescued instead of added.
     """
-    cols = list(known)
+    cols = dict(known)
     if file_format == "csv":
+        with ThreadPoolExecutor(HEADER_READERS) as pool:
+            headers = list(pool.map(lambda path: tuple(csv_header(spark, path)), paths))
         groups: dict[tuple, list[str]] = {}
-        for p in paths:
-            groups.setdefault(tuple(csv_header(spark, p)), []).append(p)
-        parts = []
-        for header, files in groups.items():
-            for c in header:
-                if c not in cols and evolve:
-                    cols.append(c)
-            part = read_csv_group(spark, files, list(header))
-            unknown = [c for c in header if c not in cols]
-            if unknown:
-                extra = F.to_json(F.struct(*[F.col(f"`{c}`") for c in unknown]))
-                part = part.withColumn("_rescued_data", F.coalesce(F.col("_rescued_data"), extra)).drop(*unknown)
-            parts.append(part)
+        for path, header in zip(paths, headers):
+            groups.setdefault(header, []).append(path)
+            for c in header if evolve else ():
+                cols.setdefault(c, path.rsplit("/", 1)[-1])
+        parts = [rescue_unknown(read_csv_group(spark, files, list(header), multi_line), list(header), cols)
+                 for header, files in groups.items() if header]
+        if not parts:  # files without even a header
+            parts = [read_csv_group(spark, paths, list(cols) or ["value"]).limit(0)]
         df = parts[0]
         for part in parts[1:]:
             df = df.unionByName(part, allowMissingColumns=True)
@@ -169,18 +191,17 @@ def read_landing_batch(
         df, cols = read_json_lines(spark, paths, cols, evolve)
     elif file_format == "parquet":
         df = read_parquet_files(spark, paths)
-        for c in df.columns:
-            if c not in cols and c not in ("_rescued_data", "_path", "_mtime"):
-                cols.append(c)
+        names = [c for c in df.columns if c not in ("_rescued_data", "_path", "_mtime")]
+        for c in names if evolve else ():
+            cols.setdefault(c, paths[0].rsplit("/", 1)[-1])
+        df = rescue_unknown(df, names, cols)
     else:
         raise ValueError(f"unsupported landing format {file_format!r}")
-    for c in cols:
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast("string"))
-    return df, cols
+    absent = [c for c in cols if c not in df.columns]
+    return df.withColumns({c: F.lit(None).cast("string") for c in absent}) if absent else df, cols
 
 
-def with_lineage(df: DataFrame, columns: list[str], run_id: str, at: Column) -> DataFrame:
+def with_lineage(df: DataFrame, columns, run_id: str, at: Column) -> DataFrame:
     """Business columns in schema order, then the lineage columns."""
     return df.select(
         *[F.col(f"`{c}`") for c in columns],
@@ -188,8 +209,46 @@ def with_lineage(df: DataFrame, columns: list[str], run_id: str, at: Column) ->
         F.lit(run_id).alias("_PipelineRunId"),
         at.alias("_IngestionTimestamp"),
         F.regexp_extract(F.col("_path"), r"([^/]+)$", 1).alias("_source_file"),
-        _arrival(F.col("_path"), F.col("_mtime")).alias("_landed_at"),
+        arrival(F.col("_path"), F.col("_mtime")).alias("_landed_at"),
+    )
+
+
+def each_batch(
+    spark: SparkSession, landing_dir: str, file_format: str, checkpoint: str, load: Callable[[list, int], None],
+    max_files: int = MAX_FILES, glob: str | None = None, stop_after_batches: int | None = None,
+) -> None:
+    """Give ``load`` every pending landing file once, in batches of at most ``max_files``, then stop.
+
+    ``load`` gets the batch's (arrival, path) pairs in order of arrival, and its number.  After a
+    failure the same batch comes again under the same number.  ``stop_after_batches`` stops early;
+    the next call goes on from the checkpoint.
+    """
+    paths = (
+        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", glob or _GLOBS[file_format])
+        .option("maxFilesPerTrigger", str(max_files)).load(landing_dir)
+        .select(arrival(F.col("path"), F.col("modificationTime")).alias("at"), "path")
+    )
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        files = sorted((r["at"], r["path"]) for r in batch.collect())
+        if files:
+            load(files, batch_id)
+
+    query = (
+        paths.writeStream.foreachBatch(take)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
+    if stop_after_batches is None:
+        query.awaitTermination()
+    else:
+        while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < stop_after_batches):
+            time.sleep(0.2)
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
 
 
 def ingest(
@@ -208,54 +267,31 @@ def ingest(
     on_batch: Callable[[int, IngestResult], None] | None = None,
     stop_after_batches: int | None = None,
     glob: str | None = None,
+    multi_line: bool = False,
 ) -> IngestResult:
     """Append every pending landing file of one source to ``bronze.<table>``.
 
-    Runs a file-path stream with ``availableNow`` and returns how many rows
-    and which files this run appended.  ``stop_after_batches`` stops the
-    stream early (an operator stop); the next call resumes from the
-    checkpoint.  ``known_columns`` is the remembered schema; the returned
-    ``columns`` include any column discovered on the way.  ``glob`` filters
-    file names (default by format, such as ``*.csv``).
+    Returns how many rows and which files this call appended.  ``on_batch`` runs
+    after a batch is written and before it counts as taken, so what it stores is
+    made up for when a stopped batch is taken again.  ``known_columns`` is the
+    remembered schema; the returned ``columns`` include any column discovered on
+    the way.  ``glob`` filters file names (default by format, such as ``*.csv``);
+    for the other arguments see :func:`each_batch` and :func:`read_csv_group`.
     """
-    result = IngestResult(source, columns=list(known_columns or []))
-    stream = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob or _GLOBS[file_format])
-    )
-    if max_files:
-        stream = stream.option("maxFilesPerTrigger", str(max_files))
-    paths = stream.load(landing_dir).select("path", "modificationTime")
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        files = [r["path"] for r in batch.collect()]
-        if not files:
-            return
-        rows, cols = read_landing_batch(spark, files, file_format, result.columns, evolve)
-        result.columns = cols
-        store.write_batch(with_lineage(rows, cols, run_id, at), "bronze", table, batch_id)
+    result = IngestResult(source, columns=dict.fromkeys(known_columns or []))
+
+    def load(files: list, batch_id: int) -> None:
+        rows, result.columns = read_landing_batch(
+            spark, [path for _, path in files], file_format, result.columns, evolve, multi_line)
+        store.write_batch(with_lineage(rows, result.columns, run_id, at), "bronze", table, batch_id)
         n = store.batch_count("bronze", table, batch_id)
+        names = [(landed, path.rsplit("/", 1)[-1]) for landed, path in files]
         result.rows += n
-        result.files += [f.rsplit("/", 1)[-1] for f in files]
+        result.files += [name for _, name in names]
+        if n:
+            result.latest = max([*names, *([result.latest] if result.latest else [])])
         if on_batch:
             on_batch(batch_id, result)
 
-    query = (
-        paths.writeStream.foreachBatch(load)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    if stop_after_batches is None:
-        query.awaitTermination()
-    else:
-        import time
-
-        while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < stop_after_batches):
-            time.sleep(0.2)
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    each_batch(spark, landing_dir, file_format, checkpoint, load, max_files or MAX_FILES, glob, stop_after_batches)
     return result

@@ -2,10 +2,9 @@
 
 Layers are ``bronze``, ``silver``, ``reject``, ``gold``, ``metadata`` and
 ``audit``.  Appends add files; overwrites replace a table's rows and
-schema.  A rewrite of a table from its own rows (an SCD2 merge, an upsert)
-first checkpoints the new rows to the shared checkpoint folder, which cuts
-the lineage back to the old files before Spark replaces them.  Writers are
-single-writer per table: two jobs must not rewrite the same table at once.
+schema.  A table may be rewritten from its own rows (an SCD2 merge, an
+upsert).  Writers are single-writer per table: two jobs must not rewrite the
+same table at once.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.session import checkpoint_root
-
 LAYERS = ("bronze", "silver", "reject", "gold", "metadata", "audit")
 BATCH_COLUMN = "ingest_batch"
 
@@ -59,15 +56,12 @@ class Store:
         return self.read(layer, name).count() if self.exists(layer, name) else 0
 
     # -- writes ----------------------------------------------------------------------
-    def overwrite(self, df: DataFrame, layer: str, name: str, reads_itself: bool = False) -> None:
-        """Replace the table's rows and schema with ``df``.
+    def overwrite(self, df: DataFrame, layer: str, name: str) -> None:
+        """Replace the table's rows and schema with ``df``, which may read the table itself.
 
         The new table is written apart and then takes the old one's place; the old
         files move to ``_replaced``, where they stay until someone clears them.
         """
-        if reads_itself:
-            checkpoint_root(self.spark)
-            df = df.checkpoint(eager=True)
         fs, target = self._fs(self.path(layer, name))
         staged = f"{self.root}/_staged/{layer}/{name}-{uuid.uuid4().hex}"
         df.write.parquet(staged)
@@ -120,9 +114,6 @@ class Store:
                 self.spark.catalog.createTable(f"`{layer}`.`{name}`", path=self.path(layer, name), source="parquet",
                                                schema=self.spark.read.option("mergeSchema", "true").parquet(self.path(layer, name)).schema)
 
-    def read_batch(self, layer: str, name: str, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name)).filter(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-
     def create(self, layer: str, name: str, schema: StructType | str) -> bool:
         """Create an empty table with ``schema`` unless it exists; True if created."""
         if self.exists(layer, name):
@@ -141,8 +132,3 @@ class Store:
         return self.spark.createDataFrame(
             rows, "layer string, table_name string, column_name string, data_type string, position int"
         )
-
-    def row_counts(self, layers=LAYERS) -> DataFrame:
-        """``layer.table`` and its row count for every table in ``layers``."""
-        rows = [(f"{layer}.{name}", self.count(layer, name)) for layer in layers for name in self.tables(layer)]
-        return self.spark.createDataFrame(rows, "table_name string, rows bigint")
