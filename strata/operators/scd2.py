@@ -133,8 +133,8 @@ def as_of_join(fact: DataFrame, dim: DataFrame, key: str, instant: Column, cols:
 
     An equi-join on the key with the range ``start <= instant < end`` as a
     residual condition; versions of a key never overlap, so each fact row
-    matches at most one version.  A hot key is split by adaptive skew
-    handling on the shuffled fact side.
+    matches at most one version.  Give stored tables: adaptive skew handling
+    splits a hot key only on a side that this join shuffles itself.
     """
     d = dim.select(F.col(key).alias("_k"), START, END, *[F.col(c).alias(f"_v_{c}") for c in cols])
     cond = (

@@ -134,9 +134,15 @@ def current_customers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order of the fact with the customer's city and state on its day.
+
+    Both sides are stored first: the join then shuffles them anew, and Spark can
+    split the orders of a busy customer among tasks.
+    """
     r = Retail(spark, data_dir)
-    fact = r.fact().select("OrderID", KEY, "OrderDate", "SalesAmount")
-    j = scd2.as_of_join(fact, replayed_dimension(r), KEY, F.col("OrderDate").cast("timestamp"), ["City", "State"])
+    fact = r.fact().select("OrderID", KEY, "OrderDate", "SalesAmount").checkpoint()
+    versions = replayed_dimension(r).checkpoint()
+    j = scd2.as_of_join(fact, versions, KEY, F.col("OrderDate").cast("timestamp"), ["City", "State"])
     return j.select(
         "OrderID", KEY, "OrderDate", "SalesAmount",
         F.col("_v_City").alias("version_city"), F.col("_v_State").alias("version_state"),
