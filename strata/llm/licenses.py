@@ -82,6 +82,11 @@ LICENSES = [
     ("zpl-2.1", "zope public license(?: version)?(?: 2 1)?", "zpl 2 1"),
 ]
 
+#: What comes before the name or identifier of a licence that a text is under.
+GRANT = "(?:licensed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?"
+#: Identifiers that name software too: only "licensed under" makes them a licence.
+SOFTWARE = {"postgresql", "zlib"}
+
 #: Notices that name no licence: label and expression.
 NOTICES = [
     ("all-rights-reserved", "all rights reserved"),
@@ -107,18 +112,21 @@ def rules() -> list[Rule]:
     forms = []
     for label, name, identifier in LICENSES:
         forms += [
-            (label, 1.0, f"spdx license identifier {identifier}"),
-            (label, 1.0, f"(?:licensed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?{name}"),
-            (label, 0.9, f"(?:opensource org licenses?|spdx org licenses) {identifier}"),
-            (label, 0.8, name),
+            (label, 1.0, "spdx license identifier ", identifier),
+            (label, 1.0, GRANT, name),
+            (label, 1.0, "licensed under (?:the )?" if identifier in SOFTWARE else GRANT, identifier),
+            (label, 0.9, "(?:opensource org licenses?|spdx org licenses) ", identifier),
+            (label, 0.8, "", name),
         ]
-    forms += [(label, 0.5, text) for label, text in NOTICES]
+        if identifier.startswith("cc by "):  # stands for nothing else, so it needs no words before it
+            forms.append((label, 0.8, "", identifier))
+    forms += [(label, 0.5, "", text) for label, text in NOTICES]
     forms.sort(key=lambda form: -form[1])
     found = []
-    for n, (label, confidence, text) in enumerate(forms):
+    for n, (label, confidence, lead, text) in enumerate(forms):
         plain = re.sub(r"\([^()]*\)\??|\S*\[[^]]*\]\S*|\S* ?\w\?\S*", " ", re.sub(r"\(([^()]|\([^()]*\))*\)\??", " ", text))
         keyword = max(plain.split(), key=len, default="")
-        found.append(Rule(label, -n, confidence, keyword.encode(), re.compile(f" {text}(?= )".encode())))
+        found.append(Rule(label, -n, confidence, keyword.encode(), re.compile(f" {lead}{text}(?= )".encode())))
     return found
 
 
@@ -163,7 +171,8 @@ def detect(line: bytes) -> list[Detection]:
 
 #: One of these stands in every rule's matches; texts without them are done.
 ANCHORS = (b"licen", b"spdx", b"rights", b"domain", b"redistribution", b"permission", b"warranty", b"creative",
-           b"cc0", b"clause", b"attribution", b"cecill")
+           b"cc0", b"clause", b"attribution", b"cecill", b" cc by ", b"released under", b"distributed under",
+           b"available under")
 
 
 def scan(text: str | None) -> tuple:

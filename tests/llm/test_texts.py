@@ -164,6 +164,17 @@ def test_licence_notices(spark):
     assert rows[0]["first_word"] is None and all(0 <= r["score"] <= 1 for r in rows.values())
 
 
+def test_licence_identifiers_without_a_tag(spark, data_root):
+    for text, label in [("Licensed under CC BY-SA 4.0.", "cc-by-sa-4.0"), ("Photo: A. Doe, CC BY-ND 4.0", "cc-by-nd-4.0"),
+                        ("licensed under MPL 2.0", "mpl-2.0"), ("Released under the EPL 2.0", "epl-2.0"),
+                        ("available under the terms of the LGPL 3.0", "lgpl-3.0"), ("Licensed under zlib", "zlib")]:
+        assert label in licenses.scan(text)[5], text
+    assert licenses.scan("It is also available under PostgreSQL.")[5] == []
+    lines = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("text like '%Licensed under CC BY-NC 4.0.%'")
+    labels = [r["labels"] for r in licenses.license_notices(lines).collect()]
+    assert labels and all("cc-by-nc-4.0" in found for found in labels)
+
+
 def test_language_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("kept", language.held_out(F.col("doc_id")))
     model = language.learn(docs.where("not kept"))
