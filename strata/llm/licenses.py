@@ -124,7 +124,8 @@ def rules() -> list[Rule]:
     forms.sort(key=lambda form: -form[1])
     found = []
     for n, (label, confidence, lead, text) in enumerate(forms):
-        plain = re.sub(r"\([^()]*\)\??|\S*\[[^]]*\]\S*|\S* ?\w\?\S*", " ", re.sub(r"\(([^()]|\([^()]*\))*\)\??", " ", text))
+        plain = re.sub(r"\(([^()]|\([^()]*\))*\)\??", " ", text).replace(" ?", " ")  # words count joined or apart
+        plain = re.sub(r"\S*\[[^]]*\]\S*|\S*\w\?\S*", " ", plain)
         keyword = max(plain.split(), key=len, default="")
         found.append(Rule(label, -n, confidence, keyword.encode(), re.compile(f" {lead}{text}(?= )".encode())))
     return found

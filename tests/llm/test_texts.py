@@ -175,6 +175,24 @@ def test_licence_identifiers_without_a_tag(spark, data_root):
     assert labels and all("cc-by-nc-4.0" in found for found in labels)
 
 
+def example(pattern, whole):
+    """A text that a rule's expression matches: with all optional parts, or with none."""
+    while (shorter := re.sub(r"\(\?:([^()|]*)(?:\|[^()]*)?\)(\??)", lambda m: m[1] if whole or not m[2] else "", pattern)) != pattern:
+        pattern = shorter
+    return re.sub(r"\[(\w)\w*\]", r"\1", re.sub(r"(.)\?", r"\1" if whole else "", pattern))
+
+
+def test_every_licence_rule_fires():
+    for rule in licenses.rules():
+        for whole in (True, False):
+            text = example(rule.pattern.pattern.decode().removesuffix("(?= )"), whole)
+            assert rule.pattern.search(licenses.words(text)), (text, rule)
+            assert rule.label in licenses.scan(text)[5], (text, rule)
+    for text, label in [("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", "cc-by-nc-nd-4.0"),
+                        ("Creative Commons Attribution-No Derivatives 4.0 International", "cc-by-nd-4.0")]:
+        assert licenses.scan(text)[5:] == ([label], 0.8)
+
+
 def test_language_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("kept", language.held_out(F.col("doc_id")))
     model = language.learn(docs.where("not kept"))
