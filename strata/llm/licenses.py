@@ -24,62 +24,65 @@ BASE = {
     "mit license": "mit",
 }
 
+#: What may stand between a name and its version: "version 2", "v2", "v 2" or just "2".
+VERSION = "(?: version)? v? ?"
+
 #: Licences: label, the name in words (regular expression), the identifier in words.
 #: The keyword by which a rule is tried is the longest word that its expression can't do without.
 LICENSES = [
-    ("afl-3.0", "academic free license(?: version| v)? 3(?: 0)?", "afl 3 0"),
-    ("agpl-3.0", "gnu affero general public license(?: version| v)? 3(?: 0)?", "agpl 3 0"),
-    ("apache-1.1", "apache(?: software)? license(?: version)? 1 1", "apache 1 1"),
-    ("apache-2.0", "apache license(?: version| v)? 2(?: 0)?", "apache 2 0"),
-    ("apsl-2.0", "apple public source license(?: version)? 2(?: 0)?", "apsl 2 0"),
-    ("artistic-1.0", "artistic license(?: version)? 1 0", "artistic 1 0"),
-    ("artistic-2.0", "artistic license(?: version)? 2(?: 0)?", "artistic 2 0"),
-    ("blueoak-1.0.0", "blue oak model license(?: version)? 1 0 0", "blueoak 1 0 0"),
+    ("afl-3.0", f"academic free license{VERSION}3(?: 0)?", "afl 3 0"),
+    ("agpl-3.0", f"gnu affero general public license{VERSION}3(?: 0)?", "agpl 3 0"),
+    ("apache-1.1", f"apache(?: software)? license{VERSION}1 1", "apache 1 1"),
+    ("apache-2.0", f"apache license{VERSION}2(?: 0)?", "apache 2 0"),
+    ("apsl-2.0", f"apple public source license{VERSION}2(?: 0)?", "apsl 2 0"),
+    ("artistic-1.0", f"artistic license{VERSION}1 0", "artistic 1 0"),
+    ("artistic-2.0", f"artistic license{VERSION}2(?: 0)?", "artistic 2 0"),
+    ("blueoak-1.0.0", f"blue oak model license{VERSION}1 0 0", "blueoak 1 0 0"),
     ("bsd-2-clause", "(?:2|two) clause bsd(?: license)?", "bsd 2 clause"),
     ("bsd-3-clause", "(?:3|three) clause bsd(?: license)?", "bsd 3 clause"),
     ("bsd-4-clause", "(?:4|four) clause bsd(?: license)?", "bsd 4 clause"),
-    ("bsl-1.0", "boost software license(?: version)?(?: 1 0)?", "bsl 1 0"),
-    ("busl-1.1", "business source license(?: version)?(?: 1 1)?", "busl 1 1"),
-    ("cc-by-2.0", "creative commons attribution 2 0(?: generic)?", "cc by 2 0"),
-    ("cc-by-3.0", "creative commons attribution 3 0(?: unported)?", "cc by 3 0"),
-    ("cc-by-4.0", "creative commons attribution 4 0(?: international)?", "cc by 4 0"),
-    ("cc-by-nc-4.0", "creative commons attribution non ?commercial 4 0(?: international)?", "cc by nc 4 0"),
-    ("cc-by-nc-nd-4.0", "creative commons attribution non ?commercial no ?derivatives 4 0", "cc by nc nd 4 0"),
-    ("cc-by-nc-sa-4.0", "creative commons attribution non ?commercial share ?alike 4 0", "cc by nc sa 4 0"),
-    ("cc-by-nd-4.0", "creative commons attribution no ?derivatives 4 0(?: international)?", "cc by nd 4 0"),
-    ("cc-by-sa-3.0", "creative commons attribution share ?alike 3 0(?: unported)?", "cc by sa 3 0"),
-    ("cc-by-sa-4.0", "creative commons attribution share ?alike 4 0(?: international)?", "cc by sa 4 0"),
+    ("bsl-1.0", f"boost software license(?:{VERSION}1 0)?", "bsl 1 0"),
+    ("busl-1.1", f"business source license(?:{VERSION}1 1)?", "busl 1 1"),
+    ("cc-by-2.0", f"creative commons attribution{VERSION}2 0(?: generic)?", "cc by 2 0"),
+    ("cc-by-3.0", f"creative commons attribution{VERSION}3 0(?: unported)?", "cc by 3 0"),
+    ("cc-by-4.0", f"creative commons attribution{VERSION}4 0(?: international)?", "cc by 4 0"),
+    ("cc-by-nc-4.0", f"creative commons attribution non ?commercial{VERSION}4 0(?: international)?", "cc by nc 4 0"),
+    ("cc-by-nc-nd-4.0", f"creative commons attribution non ?commercial no ?derivatives{VERSION}4 0", "cc by nc nd 4 0"),
+    ("cc-by-nc-sa-4.0", f"creative commons attribution non ?commercial share ?alike{VERSION}4 0", "cc by nc sa 4 0"),
+    ("cc-by-nd-4.0", f"creative commons attribution no ?derivatives{VERSION}4 0(?: international)?", "cc by nd 4 0"),
+    ("cc-by-sa-3.0", f"creative commons attribution share ?alike{VERSION}3 0(?: unported)?", "cc by sa 3 0"),
+    ("cc-by-sa-4.0", f"creative commons attribution share ?alike{VERSION}4 0(?: international)?", "cc by sa 4 0"),
     ("cc0-1.0", "(?:cc0|creative commons zero)(?: 1 0)?(?: universal)?", "cc0 1 0"),
-    ("cddl-1.0", "common development and distribution license(?: version)?(?: 1 0)?", "cddl 1 0"),
-    ("cecill-2.1", "cecill free software license agreement(?: v2 1)?", "cecill 2 1"),
-    ("cpl-1.0", "common public license(?: version)?(?: 1 0)?", "cpl 1 0"),
-    ("ecl-2.0", "educational community license(?: version)?(?: 2 0)?", "ecl 2 0"),
-    ("epl-1.0", "eclipse public license(?: version| v)? 1(?: 0)?", "epl 1 0"),
-    ("epl-2.0", "eclipse public license(?: version| v)? 2(?: 0)?", "epl 2 0"),
-    ("eupl-1.2", "european union public licen[cs]e(?: version| v)?(?: 1 2)?", "eupl 1 2"),
-    ("gfdl-1.3", "gnu free documentation license(?: version)?(?: 1 3)?", "gfdl 1 3"),
-    ("gpl-2.0", "gnu general public license(?: version| v)? 2(?: 0)?", "gpl 2 0"),
-    ("gpl-3.0", "gnu general public license(?: version| v)? 3(?: 0)?", "gpl 3 0"),
+    ("cddl-1.0", f"common development and distribution license(?:{VERSION}1 0)?", "cddl 1 0"),
+    ("cecill-2.1", f"cecill free software license agreement(?:{VERSION}2 1)?", "cecill 2 1"),
+    ("cpl-1.0", f"common public license(?:{VERSION}1 0)?", "cpl 1 0"),
+    ("ecl-2.0", f"educational community license(?:{VERSION}2 0)?", "ecl 2 0"),
+    ("epl-1.0", f"eclipse public license{VERSION}1(?: 0)?", "epl 1 0"),
+    ("epl-2.0", f"eclipse public license{VERSION}2(?: 0)?", "epl 2 0"),
+    ("eupl-1.2", f"european union public licen[cs]e(?:{VERSION}1 2)?", "eupl 1 2"),
+    ("gfdl-1.3", f"gnu free documentation license(?:{VERSION}1 3)?", "gfdl 1 3"),
+    ("gpl-2.0", f"gnu general public license{VERSION}2(?: 0)?", "gpl 2 0"),
+    ("gpl-3.0", f"gnu general public license{VERSION}3(?: 0)?", "gpl 3 0"),
     ("isc", "isc license", "isc"),
-    ("lgpl-2.1", "gnu (?:lesser|library) general public license(?: version| v)? 2(?: 1)?", "lgpl 2 1"),
-    ("lgpl-3.0", "gnu lesser general public license(?: version| v)? 3(?: 0)?", "lgpl 3 0"),
-    ("lppl-1.3c", "latex project public license(?: version)?(?: 1 3c?)?", "lppl 1 3c"),
+    ("lgpl-2.1", f"gnu (?:lesser|library) general public license{VERSION}2(?: 1)?", "lgpl 2 1"),
+    ("lgpl-3.0", f"gnu lesser general public license{VERSION}3(?: 0)?", "lgpl 3 0"),
+    ("lppl-1.3c", f"latex project public license(?:{VERSION}1 3c?)?", "lppl 1 3c"),
     ("mit-0", "mit no attribution(?: license)?", "mit 0"),
-    ("mpl-1.1", "mozilla public license(?: version| v)? 1 1", "mpl 1 1"),
-    ("mpl-2.0", "mozilla public license(?: version| v)? 2(?: 0)?", "mpl 2 0"),
+    ("mpl-1.1", f"mozilla public license{VERSION}1 1", "mpl 1 1"),
+    ("mpl-2.0", f"mozilla public license{VERSION}2(?: 0)?", "mpl 2 0"),
     ("ms-pl", "microsoft public license", "ms pl"),
     ("ms-rl", "microsoft reciprocal license", "ms rl"),
     ("ncsa", "university of illinois ncsa open source license", "ncsa"),
-    ("odbl-1.0", "open (?:data commons open )?database license(?: v1 0)?", "odbl 1 0"),
-    ("ofl-1.1", "sil open font license(?: version)?(?: 1 1)?", "ofl 1 1"),
-    ("osl-3.0", "open software license(?: version| v)?(?: 3 0)?", "osl 3 0"),
+    ("odbl-1.0", f"open (?:data commons open )?database license(?:{VERSION}1 0)?", "odbl 1 0"),
+    ("ofl-1.1", f"sil open font license(?:{VERSION}1 1)?", "ofl 1 1"),
+    ("osl-3.0", f"open software license(?:{VERSION}3 0)?", "osl 3 0"),
     ("postgresql", "postgresql license", "postgresql"),
-    ("psf-2.0", "python software foundation license(?: version)?(?: 2)?", "psf 2 0"),
+    ("psf-2.0", f"python software foundation license(?:{VERSION}2)?", "psf 2 0"),
     ("unlicense", "the unlicense", "unlicense"),
-    ("upl-1.0", "universal permissive license(?: version| v)?(?: 1 0)?", "upl 1 0"),
-    ("wtfpl", "do what the f u?c?k? ?you want to public license", "wtfpl"),
+    ("upl-1.0", f"universal permissive license(?:{VERSION}1 0)?", "upl 1 0"),
+    ("wtfpl", "do what the fu?c?k?(?: u?c?k)? you want to public license", "wtfpl"),
     ("zlib", "zlib(?: libpng)? license", "zlib"),
-    ("zpl-2.1", "zope public license(?: version)?(?: 2 1)?", "zpl 2 1"),
+    ("zpl-2.1", f"zope public license(?:{VERSION}2 1)?", "zpl 2 1"),
 ]
 
 #: What comes before the name or identifier of a licence that a text is under.
@@ -106,6 +109,14 @@ class Rule:
     pattern: re.Pattern[bytes]
 
 
+def spoken(identifier: str) -> str:
+    """An identifier as sentences have it: "gpl 3 0" also as "GPLv3", but not as a part of "GPL 3.1"."""
+    if not (parts := re.fullmatch(r"(\D+) (\d) (\w+)", identifier)):
+        return identifier
+    name, major, minor = parts.groups()
+    return f"{name}(?: version)? ?v? ?{major}" + (r"(?: 0|(?! \d ))" if minor == "0" else f" {minor}")
+
+
 @cache
 def rules() -> list[Rule]:
     """All rules, the most specific first: a grant, a tagged identifier, a link, a bare name, a notice."""
@@ -114,12 +125,12 @@ def rules() -> list[Rule]:
         forms += [
             (label, 1.0, "spdx license identifier ", identifier),
             (label, 1.0, GRANT, name),
-            (label, 1.0, "licensed under (?:the )?" if identifier in SOFTWARE else GRANT, identifier),
+            (label, 1.0, "licensed under (?:the )?" if identifier in SOFTWARE else GRANT, spoken(identifier)),
             (label, 0.9, "(?:opensource org licenses?|spdx org licenses) ", identifier),
             (label, 0.8, "", name),
         ]
         if identifier.startswith("cc by "):  # stands for nothing else, so it needs no words before it
-            forms.append((label, 0.8, "", identifier))
+            forms.append((label, 0.8, "", re.sub(r" (\d 0)", rf"{VERSION}\1", identifier)))
     forms += [(label, 0.5, "", text) for label, text in NOTICES]
     forms.sort(key=lambda form: -form[1])
     found = []

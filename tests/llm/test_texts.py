@@ -185,7 +185,8 @@ def example(pattern, whole):
 def test_every_licence_rule_fires():
     for rule in licenses.rules():
         for whole in (True, False):
-            text = example(rule.pattern.pattern.decode().removesuffix("(?= )"), whole)
+            pattern = rule.pattern.pattern.decode().removesuffix("(?= )").replace(r"|(?! \d )", "")
+            text = example(pattern, whole)
             assert rule.pattern.search(licenses.words(text)), (text, rule)
             assert rule.label in licenses.scan(text)[5], (text, rule)
     for text, label in [("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", "cc-by-nc-nd-4.0"),
@@ -193,6 +194,22 @@ def test_every_licence_rule_fires():
         assert licenses.scan(text)[5:] == ([label], 0.8)
 
 
+@pytest.mark.parametrize("text, label", [
+    ("Eclipse Public License v2.0", "epl-2.0"), ("Mozilla Public License v2.0", "mpl-2.0"), ("Mozilla Public License, v. 2.0", "mpl-2.0"),
+    ("GNU Lesser General Public License v3", "lgpl-3.0"), ("GNU Affero General Public License v3", "agpl-3.0"),
+    ("GNU General Public License v3", "gpl-3.0"), ("GNU General Public License, version 2", "gpl-2.0"),
+    ("Apache License v2.0", "apache-2.0"), ("Artistic License v1.0", "artistic-1.0"), ("Apache Software License v1.1", "apache-1.1"),
+    ("Licensed under the GPLv3.", "gpl-3.0"), ("released under LGPL v2.1", "lgpl-2.1"), ("CC BY-SA v4.0", "cc-by-sa-4.0"),
+    ("Do What The Fuck You Want To Public License", "wtfpl"), ("Do what the f*ck you want to public license", "wtfpl")])
+def test_licence_versions(text, label):
+    assert label in licenses.scan(text)[5]
+
+
+def test_other_licence_versions_are_not_taken_for_known_ones():
+    assert licenses.scan("Licensed under CC BY 2.5, not CDDL 1.1")[5] == ["cc-by"]
+    assert licenses.scan("Licensed under CDDL 1.1")[5] == []
+
+
 def test_language_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("kept", language.held_out(F.col("doc_id")))
     model = language.learn(docs.where("not kept"))
