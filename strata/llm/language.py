@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 #: Hash buckets, as a power of two, and the lengths of the n-grams counted.
 BITS = 15
 LENGTHS = (2, 3)
+#: Spreads by which a text's mean may fall below the usual one, and what is added over the root of its n-grams.
+FAR, CHANCE = 1.0, 10.0
 #: Characters looked at together; longer texts take several turns.
 BLOCK = 1 << 20
 
@@ -48,22 +50,49 @@ def has_letter(text: str) -> bool:
 
 @dataclass
 class LanguageModel:
-    """Languages in order of name; their log shares; log probabilities by bucket and language."""
+    """Languages in order of name; their log shares; log probabilities by bucket and language.
+
+    ``usual`` and ``spread`` are the mean and the standard deviation of the log
+    probability of one n-gram in a text of each language.
+    """
 
     languages: list[str]
     shares: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
+
+    def odds(self, text: str) -> tuple[np.ndarray, int]:
+        """The joint log probability of a text and each language, and the number of its n-grams."""
+        odds, n = self.shares.copy(), 0
+        for grams in buckets(text):
+            odds += self.weights[grams].sum(axis=0)
+            n += len(grams)
+        return odds, n
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language (ties: first by name) and its posterior; ("und", 0.0) without a letter."""
         if not text or not self.languages or not has_letter(text):
             return "und", 0.0
-        odds = self.shares.copy()
-        for grams in buckets(text):
-            odds += self.weights[grams].sum(axis=0)
+        odds, _ = self.odds(text)
         best = int(odds.argmax())
         return self.languages[best], float(1 / np.exp(odds - odds[best]).sum())
 
+    def knows(self, text: str | None, sure: float) -> bool:
+        """Whether one language has a posterior of at least ``sure`` and the text reads like that language.
+
+        The posterior only weighs the learned languages against each other.  A text in
+        none of them shows in n-grams that are rare in the likeliest one too: their mean
+        log probability is then more than ``FAR`` spreads below the usual one, with an
+        allowance for chance in short texts.
+        """
+        if not text or not self.languages or not has_letter(text):
+            return False
+        odds, n = self.odds(text)
+        best = int(odds.argmax())
+        below = self.usual[best] - (odds[best] - self.shares[best]) / max(n, 1)
+        return bool(np.exp(odds - odds[best]).sum() * sure <= 1 and below <= self.spread[best] * (FAR + CHANCE / max(n, 1) ** 0.5))
+
 
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from every row with a label and a text; with none, the model answers "und" to all."""
@@ -93,7 +122,11 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     table = np.zeros(((1 << BITS) + 1, len(languages)))
     table[found["bucket"].to_numpy(int), np.searchsorted(languages, found["lang"])] = found["n"]
     texts, grams = table[-1], table[:-1] + 0.5
-    return LanguageModel(languages, np.log(texts / max(texts.sum(), 1)), np.log(grams / grams.sum(axis=0)))
+    chances = grams / grams.sum(axis=0)
+    weights = np.log(chances)
+    usual = (chances * weights).sum(axis=0)
+    spread = np.sqrt((chances * (weights - usual) ** 2).sum(axis=0))
+    return LanguageModel(languages, np.log(texts / max(texts.sum(), 1)), weights, usual, spread)
 
 
 def predicted(text: Column, model: LanguageModel) -> Column:
@@ -107,6 +140,17 @@ def predicted(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
+def known(text: Column, model: LanguageModel, sure: float) -> Column:
+    """Whether a text is in one of the learned languages, and in which is clear."""
+
+    @F.pandas_udf("boolean")
+    def know(texts: pd.Series) -> pd.Series:
+        return pd.Series([sent.value.knows(t, sure) for t in texts], dtype=bool)
+
+    sent = SparkSession.active().sparkContext.broadcast(model)
+    return know(text)
+
+
 def held_out(id_column: Column, folds: int = 5) -> Column:
     """Whether a row is kept from learning: one fold in ``folds``, by the checksum of its id as text."""
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit("")).cast("binary")) % folds == 0

@@ -12,18 +12,16 @@ from pyspark.sql import functions as F
 from strata.llm import jaccard, language, packing, secrets
 from strata.llm.common import free_name, tokenizer_file
 
-#: Posterior below which a text is taken to be in none of the learned languages.
+#: Posterior below which it is unclear in which of the learned languages a text is.
 SURE = 0.5
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those whose language can't be told."""
+    """Drop documents without a letter, those in none of the learned languages and those whose language is unclear."""
     model = language.learn(docs.where(~language.held_out(F.col("doc_id"))))
     if not model.languages:  # nothing to learn from: no ground to reject anything
         return docs
-    found = free_name(docs, "found")
-    told = docs.withColumn(found, language.predicted(F.col("text"), model))
-    return told.where((F.col(found)["lang_pred"] != "und") & (F.col(found)["score"] >= SURE)).drop(found)
+    return docs.where(language.known(F.col("text"), model, SURE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -219,6 +219,21 @@ def test_language_on_held_out_documents(spark, data_root):
     assert language.learn(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    # Made-up rows: sentences in languages that no document is in, and random letters.
+    strange = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. "
+               "Heille on annettu järki ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. "
+               "Są oni obdarzeni rozumem i sumieniem i powinni postępować wobec innych w duchu braterstwa.",
+               "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+               "xqzv kjwpf ghtrw bncxz plkjq mzvxr tgbnh yhnuj qazws edcrf vbgty hnmju ikolp"]
+    rows = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(strange)], "doc_id long, text string")
+    kept = stages.keep_languages(spark, docs.unionByName(rows, allowMissingColumns=True), "")
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == lettered.count()
+
+
 @pytest.mark.parametrize("stage", [stages.keep_languages, stages.drop_near_copies, stages.redact_secrets, stages.pack_documents])
 def test_stages_take_odd_and_empty_tables(spark, docs, stage):
     for table in (docs, docs.limit(0)):
