@@ -60,7 +60,7 @@ def gram_set(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def signed_texts(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """For rows of id and text: row (a number of its own), id, equal sets' common key, size, bands and grams."""
+    """For rows of id and text: row (a number of its own), id, hash of the text, equal sets' common key, size, bands and grams."""
     factors = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,12 +80,13 @@ def signed_texts(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
             found = pd.DataFrame(out, columns=["key1", "key2", "size", "bands", "grams"])
             found.insert(0, "row", np.arange(row, row + len(batch)))
             found.insert(1, "id", batch["id"])
+            found.insert(2, "text_hash", batch["text_hash"])
             row += len(batch)
             yield found
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", word_hashes(F.col("text")).alias("words")).mapInPandas(
-        sign, f"row long, id {kind}, key1 long, key2 long, size int, bands array<long>, grams binary")
+    return docs.select("id", F.xxhash64("text").alias("text_hash"), word_hashes(F.col("text")).alias("words")).mapInPandas(
+        sign, f"row long, id {kind}, text_hash long, key1 long, key2 long, size int, bands array<long>, grams binary")
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -161,12 +162,12 @@ def components(edges: DataFrame) -> DataFrame:
 
 def jaccard_join(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.9999, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """One row for each document: id, class_id, n_links, first.
+    """One row for each document: id, text_hash, class_id, n_links, first.
 
     Two documents are linked if the Jaccard similarity of their sets of word n-grams
     is at least ``threshold``.  ``class_id`` is the smallest id that links lead to,
     ``n_links`` counts the other documents linked to this one, and ``first`` marks one
-    row of each class.  Words are compared without case and marks.  A text of fewer
+    row of each class, which ``text_hash`` (xxhash64) tells from others of its id.  Words are compared without case and marks.  A text of fewer
     than n words is one gram; texts without any word, and null ones, are equal to each
     other.  Repeated rows and ids are documents of their own, linked like others.
     Other columns are left behind.
@@ -202,6 +203,6 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: fl
     grouped = written(grouped, "classes")
     least = grouped.groupBy("root").agg(F.min("least_id").alias("class_id"))
     named = written(grouped.join(least, "root").withColumnRenamed("row", "kept"), "classes")
-    return signed.select("row", "id", *same).join(named, same).select(
-        F.col("id").alias(id_col), "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    return signed.select("row", "id", "text_hash", *same).join(named, same).select(
+        F.col("id").alias(id_col), "text_hash", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         (F.col("row") == F.col("root")).alias("first"))

@@ -83,7 +83,7 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies (at least 0.8 of five-word shingles in common) and its links."""
-    return jaccard.jaccard_join(read(spark, folder, "documents")).drop("first")
+    return jaccard.jaccard_join(read(spark, folder, "documents")).drop("text_hash", "first")
 
 
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,13 +25,13 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each class of near copies."""
-    kept = jaccard.jaccard_join(docs).where("first").select(F.col("doc_id").alias("kept_id"))
-    kept = kept.distinct()
-    # Rows that repeat an id and a text are one document.
+    """Keep one document of each class of near copies, also where ids are null or repeated."""
+    kept = jaccard.jaccard_join(docs).where("first").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
     text = free_name(docs, "hash")
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return rows.withColumn(text, F.xxhash64("text")).dropDuplicates(["doc_id", text]).drop(text)
+    rows = docs.withColumn(text, F.xxhash64("text")).join(
+        kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col(text) == F.col("kept_hash")), "left_semi")
+    # Rows that repeat an id and a text are one document.
+    return rows.dropDuplicates(["doc_id", text]).drop(text)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

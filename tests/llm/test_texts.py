@@ -245,6 +245,14 @@ def test_stages_take_odd_and_empty_tables(spark, docs, stage):
         assert stage(spark, docs, "").where("text = 'same text here'").count() == 1
 
 
+def test_near_copies_go_where_ids_are_null_or_repeated(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words[:i], "other", *words[i + 1:]]) for i in (20, 40, 60, 80)]
+    rows = [(None, t) for t in texts] + [(7, t.replace("w", "v")) for t in texts] + [(None, "alone"), (7, "also alone")]
+    kept = stages.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"][0]) for r in kept) == [(0, "a"), (0, "w"), (7, "a"), (7, "v")]
+
+
 def test_redaction_joins_overlapping_secrets(spark):
     row = spark.createDataFrame([("ab 1234 cd",)], "text string").select(
         "text", F.expr("array(named_struct('start', 3, 'end', 6), named_struct('start', 5, 'end', 7))").alias("s"))
