@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from math import ceil, log
+from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -29,12 +29,15 @@ LOOK_BACK = 6
 
 
 def bands_for(threshold: float, recall: float, most: int = 20) -> tuple[int, int]:
-    """(bands, rows): the longest bands that find a pair at the threshold with this recall, at most so many."""
+    """(bands, rows): the longest bands that find a pair at the threshold with this recall.
+
+    More than ``most`` bands are taken only where bands of one row need them.
+    """
     for rows in range(16, 0, -1):
-        bands = ceil(log(1 - recall) / log(1 - threshold ** rows))
+        bands = ceil(log(1 - recall) / log1p(-threshold ** rows))
         if bands <= most:
-            return bands, rows
-    return most, 1
+            break
+    return bands, rows
 
 
 def word_hashes(text: Column) -> Column:

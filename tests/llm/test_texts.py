@@ -133,6 +133,13 @@ def test_jaccard_join_equals_brute_force(spark):
     assert sum(r["first"] for r in rows) == len(set(root))
 
 
+def test_bands_reach_the_recall_at_every_threshold():
+    for threshold in (0.05, 0.1, 0.3, 0.5, 0.8, 0.95):
+        bands, rows = jaccard.bands_for(threshold, 0.9999)
+        assert 1 - (1 - threshold ** rows) ** bands >= 0.9999 - 1e-9
+    assert jaccard.bands_for(0.8, 0.9999) == (18, 4)
+
+
 def test_large_groups_meet_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK", 4)
     base = [f"w{i}" for i in range(200)]
