@@ -6,13 +6,16 @@ its positions, and the shortest path in the tropical semiring is its encoding.
 
 In a byte-pair vocabulary, an arc may follow another only if the two are what the
 merges make of their joint text.  Such arcs weigh one, others infinity.  Every
-prefix of a text then has exactly one path, which the merges would also find.
+prefix of a text then has exactly one path, which the merges would also find.  In a
+unigram vocabulary, arcs weigh their pieces' negative log probabilities; of paths
+that weigh the same, the library may take another one.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from math import inf
 
 import numpy as np
@@ -25,6 +28,33 @@ MARK = "▁"
 #: No piece has a mark after another character, so that marks begin a new word.
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 WORDS_KEPT = 700_000
+#: Model types as the model file numbers them, and how far below the rarest piece unigram models score an unknown character.
+UNIGRAM, BYTE_PAIR = 1, 2
+UNKNOWN = 10.0
+
+
+def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """Numbers and values of a protocol-buffer message's fields."""
+    at = 0
+
+    def varint() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte, at = message[at], at + 1
+            value |= (byte & 127) << shift
+            shift += 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        number, kind = divmod(varint(), 8)
+        if kind == 0:
+            yield number, varint()
+        else:
+            size = {1: 8, 5: 4}.get(kind) or varint()
+            yield number, message[at:at + size]
+            at += size
 
 
 class Transducer(dict):
@@ -48,9 +78,14 @@ class Transducer(dict):
         joined = {b for piece in self.arcs for a, b in zip(piece, piece[1:]) if a.isalpha()}
         self.marks = "".join(set(".,;:!?|#$%&*)") - joined)
         self.follows: dict[tuple[str, str], bool] = {}
-        if len(self.byte) < 256 or any(MARK in piece.lstrip(MARK) for piece in self.arcs) or (
+        parts = dict(fields(model.serialized_model_proto()))  # 2: how it was trained, 3: the normaliser
+        self.kind = dict(fields(parts.get(2, b""))).get(3, UNIGRAM)
+        self.unknown = min(self.scores.values()) - UNKNOWN
+        if self.kind not in (UNIGRAM, BYTE_PAIR):
+            raise ValueError("needs a byte-pair or unigram model")
+        if len(self.byte) < 256 or dict(fields(parts.get(3, b""))).get(2) or any(MARK in piece.lstrip(MARK) for piece in self.arcs) or (
                 model.normalize("ﬁ  A") != f"{MARK}ﬁ{MARK}{MARK}A"):
-            raise ValueError("needs a byte-pair model with byte fallback, an identity normaliser and no piece across words")
+            raise ValueError("needs a model with byte fallback, an identity normaliser and no piece across words")
 
     def merged(self, text: str) -> list[str]:
         """What the merges make of a short text: the best-scored neighbours join first, from the left."""
@@ -69,6 +104,17 @@ class Transducer(dict):
             [before, piece] if before else [piece])
         return found
 
+    def lightest(self, word: str) -> tuple[list[str], list[int]]:
+        """For each position of a word, the last piece of the best-scored path to it and where that piece starts."""
+        best, last, back = [0.0] + [-inf] * len(word), [""] * (len(word) + 1), [0] * (len(word) + 1)
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - self.longest), end):
+                piece = word[start:end]
+                score = best[start] + self.scores.get(piece, self.unknown if end - start == 1 else -inf)
+                if score > best[end]:
+                    best[end], last[end], back[end] = score, piece, start
+        return last, back
+
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(self.marks)
         if stem != word and stem[-1:].isalpha():
@@ -76,7 +122,9 @@ class Transducer(dict):
             return ids
         arcs, follows, longest = self.arcs, self.follows, self.longest
         last, back = [""] * (len(word) + 1), [0] * (len(word) + 1)  # of the shortest path to each position
-        for end in range(1, len(word) + 1):
+        if self.kind == UNIGRAM:
+            last, back = self.lightest(word)
+        for end in range(1, len(word) + 1) if self.kind == BYTE_PAIR else ():
             for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
                 piece = word[start:end]
                 if piece in arcs or end - start == 1:

@@ -4,6 +4,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -71,6 +72,26 @@ def test_pieces_equal_the_library_and_round_trip(docs):
         assert r["ids"] == library.encode(text) and r["text"] == text.replace("▁", " ")
 
 
+@pytest.mark.parametrize("kind", ["unigram", "bpe", "word"])
+def test_pieces_follow_the_type_of_the_model(tmp_path, data_root, kind):
+    texts = pq.read_table(f"{data_root}/sf0.001/documents.parquet", columns=["text"])["text"].to_pylist()
+    texts = [text[:2000] for text in texts if text]
+    path = str(tmp_path / "small.model")
+    with open(path, "wb") as file:
+        sentencepiece.SentencePieceTrainer.train(
+            sentence_iterator=iter(texts[:100]), model_writer=file, vocab_size=900, model_type=kind, byte_fallback=kind != "word",
+            normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2)
+    if kind == "word":
+        with pytest.raises(ValueError):
+            pieces.Transducer(path)
+        return
+    library, own = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Transducer(path)
+    for text in [*texts, *filter(None, TEXTS)]:
+        ids, want = np.frombuffer(own.encode(text), "<u4").tolist(), library.encode(text)
+        # In a unigram model, "#" and "##" weigh the same in either order.
+        assert ids == want if kind == "bpe" else sorted(ids) == sorted(want)
+
+
 def test_token_files_round_trip_in_any_order(spark, docs):
     path, vocabulary = scratch_dir(spark, "test-tokens"), tokenizer_file("word_bpe_49k.json")
     token_files.write_token_files(docs, path, vocabulary, end_id=2, text_per_file=9000)
