@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import ann, jaccard, language, licenses, packing, pieces, secrets, token_files, topk, warc
+from strata.llm import ann, conversations, jaccard, language, licenses, packing, pieces, secrets, simhash, token_files, topk, warc
 from strata.llm.common import tokenizer_file
 from strata.session import scratch_dir
 
@@ -98,3 +98,14 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn(docs.where("not held_out"))
     docs = docs.select("doc_id", "held_out", language.predicted(F.col("text"), model).alias("found"))
     return docs.select("doc_id", "held_out", "found.*")
+
+
+def group_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and the documents it is linked to by near fingerprints."""
+    found = simhash.simhash_groups(read(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def trie_of_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all conversations, in which some continue others: one row for each node."""
+    return conversations.conversation_trie(read(spark, folder, "conversations"))
