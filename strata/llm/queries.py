@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import ann, conversations, jaccard, language, licenses, packing, pieces, secrets, simhash, token_files, topk, warc
+from strata.llm import ann, conversations, jaccard, language, lexical, licenses, packing, pieces, secrets, simhash, token_files, topk, warc
 from strata.llm.common import tokenizer_file
 from strata.session import scratch_dir
 
@@ -109,3 +109,8 @@ def group_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
 def trie_of_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The trie of all conversations, in which some continue others: one row for each node."""
     return conversations.conversation_trie(read(spark, folder, "conversations"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by the terms they share."""
+    return lexical.lexical_search(read(spark, folder, "benchmark"), read(spark, folder, "documents"))
