@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 # A string literal, or a bare JSON number.  Matching literals as well keeps the
 # numbers inside texts out of reach.
@@ -23,8 +26,8 @@ def numbers_as_written(col: Column | str) -> Column:
     return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
 
 
-def parse_json(col: Column | str, schema: str) -> Column:
-    """Parse JSON text with a DDL schema; invalid JSON gives NULL fields.
+def parse_json(col: Column | str, schema: str | DataType) -> Column:
+    """Parse JSON text with a schema; invalid JSON gives NULL fields.
 
     String fields receive the text of the value as written, including bare
     numbers; nested objects read into a string field arrive as JSON text.
@@ -60,3 +63,25 @@ def rescued(col: Column | str, known: list[str]) -> Column:
     members = F.try_variant_get(F.try_parse_json(c), "$", "map<string,variant>")
     extra = F.map_filter(members, lambda k, v: ~k.isin(*known)) if known else members
     return F.when(members.isNull() & c.isNotNull(), c).when(F.size(extra) > 0, F.to_json(extra))
+
+
+def _with_texts(kind: DataType) -> DataType:
+    """The same nesting with texts in place of all values."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_texts(kind.elementType))
+    if isinstance(kind, StructType) and kind.fields:
+        return StructType([StructField(f.name, _with_texts(f.dataType)) for f in kind.fields])
+    return StringType()
+
+
+def nested_types(df: DataFrame, columns: list[str]) -> dict[str, DataType]:
+    """The structure of those text columns that hold JSON objects or arrays, as their values show it.
+
+    One pass finds every member that occurs in any row.  Columns with other values
+    among them are left out.
+    """
+    if not columns:
+        return {}
+    found = df.agg(*[F.schema_of_variant_agg(F.try_parse_json(f"`{c}`")) for c in columns]).first()
+    ddl = {c: re.sub(r"\bOBJECT<", "STRUCT<", t) for c, t in zip(columns, found) if t and t.startswith(("OBJECT", "ARRAY"))}
+    return {c: _with_texts(DataType.fromDDL(t)) for c, t in ddl.items()}

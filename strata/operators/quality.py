@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.functions.rules import Rule
@@ -69,14 +69,16 @@ class Gate:
 
     def counts(self) -> DataFrame:
         """deduplicated, missing, rejected, undecided and valid in one pass."""
+        return self.classified.agg(*self.measures())
+
+    def observed(self, counts: Observation) -> Gate:
+        """The same rows; whatever writes them also delivers the counts to ``counts``."""
+        return Gate(self.classified.observe(counts, *self.measures()))
+
+    @staticmethod
+    def measures() -> list[Column]:
         s = F.col(STATUS)
-        return self.classified.agg(
-            F.count(F.lit(1)).alias("deduplicated"),
-            F.count_if(s == MISSING).alias("missing"),
-            F.count_if(s == REJECTED).alias("rejected"),
-            F.count_if(s == UNDECIDED).alias("undecided"),
-            F.count_if(s == VALID).alias("valid"),
-        )
+        return [F.count(F.lit(1)).alias("deduplicated"), *[F.count_if(s == x).alias(x) for x in (MISSING, REJECTED, UNDECIDED, VALID)]]
 
 
 def gate(df: DataFrame, required: Sequence[str], rules: Sequence[Rule]) -> Gate:

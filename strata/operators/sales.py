@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.changes import changed_rows
 from strata.spec import RATE_CURRENCIES
 
 FACT_COLUMNS = (
@@ -93,6 +94,21 @@ def monthly_category_revenue(fact: DataFrame) -> DataFrame:
     return g.select(level.alias("level"), "month", "Category", "TotalQuantity", "TotalRevenue")
 
 
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders by which two versions of the fact differ: the old day and amount, and the whole new row."""
+    return changed_rows(before, after, "OrderID").select(
+        "OrderID", "change", F.col("before.OrderDate").alias("old_date"), F.col("before.SalesAmount").alias("old_amount"),
+        *[F.col(f"after.{c}").alias(c) for c in FACT_COLUMNS[1:]])
+
+
+def daily_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders and revenue of each day in two versions of the daily summary, and whether they differ."""
+    sides = [df.select("OrderDate", F.col("TotalOrders").alias(f"orders_{side}"), F.col("TotalRevenue").alias(f"revenue_{side}"))
+             for df, side in ((before, "before"), (after, "after"))]
+    same = F.col("orders_before").eqNullSafe(F.col("orders_after")) & F.col("revenue_before").eqNullSafe(F.col("revenue_after"))
+    return sides[0].join(sides[1], "OrderDate", "full").withColumn("changed", ~same)
+
+
 def store_daily_revenue(fact: DataFrame, unique_orders: bool = False) -> DataFrame:
     return fact.groupBy("StoreCode", "OrderDate").agg(
         _orders(unique_orders).cast("bigint").alias("TotalOrders"),
@@ -123,6 +139,21 @@ def customer_lifetime_value(fact: DataFrame, unique_orders: bool = False) -> Dat
     return g.withColumn("avg_order_value", (F.col("revenue") / F.col("orders")).cast("double"))
 
 
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months, and for how much."""
+    month = F.trunc("OrderDate", "month")
+    active = fact.groupBy("CustomerID", month.alias("month")).agg(F.sum("SalesAmount").alias("amount")).withColumn(
+        "cohort_month", F.min("month").over(Window.partitionBy("CustomerID")))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cells = active.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count("*").alias("active_customers"), money(F.sum("amount")).alias("Revenue"))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers", "Revenue",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+
+
 def brand_performance(fact: DataFrame) -> DataFrame:
     return fact.groupBy("Brand", "Category").agg(
         F.sum("Quantity").cast("bigint").alias("TotalQuantity"),
@@ -168,16 +199,20 @@ def revenue_reconciliation(fact: DataFrame, daily: DataFrame, category: DataFram
     return totals.withColumn("matches", F.coalesce(F.col("revenue") == fact_total, F.lit(False)))
 
 
+def rate(text: Column) -> Column:
+    """The rate as a double when its text is a plain decimal number, else NULL."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
 def usable_rate(text: Column) -> Column:
-    """The rate as a double when its text is a positive decimal number, else NULL."""
-    v = F.when(text.rlike(r"^\s*[0-9]*\.?[0-9]+\s*$"), text.try_cast("double"))
-    return F.when(v > 0, v)
+    """The rate if it is positive, else NULL."""
+    return F.when(rate(text) > 0, rate(text))
 
 
 def revenue_in_currencies(daily: DataFrame, rates: DataFrame, base: str = "USD") -> DataFrame:
     """Daily revenue converted with that day's rates (left join on the date text)."""
     r = rates.filter(F.col("BaseCurrency") == base).select(
-        F.col("RateDate"), *[F.col(f"rates_{c}").try_cast("double").alias(f"_r_{c}") for c in RATE_CURRENCIES]
+        F.col("RateDate"), *[rate(F.col(f"rates_{c}")).alias(f"_r_{c}") for c in RATE_CURRENCIES]
     )
     d = daily.select("OrderDate", "TotalRevenue").withColumn("RateDate", F.date_format("OrderDate", "yyyy-MM-dd"))
     joined = d.join(r, "RateDate", "left")

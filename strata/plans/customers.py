@@ -8,7 +8,7 @@ schedule this model was built for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import incremental, scd2
@@ -122,6 +122,21 @@ def scd2_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed_dimension(Retail(spark, data_dir))
 
 
+def customer_email_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that differ from their customer's previous valid one in the email address alone.
+
+    The dimension opens no version for them.
+    """
+    others = [c for c in ATTRS if c != "Email"]
+    by_customer = Window.partitionBy(KEY).orderBy("_landed_at", "_source_file")
+    rows = per_file_valid(Retail(spark, data_dir)).where(F.col(KEY).isNotNull()).withColumn(
+        "previous", F.lag(F.struct(*ATTRS)).over(by_customer))
+    same = F.struct(*others).eqNullSafe(F.struct(*[F.col(f"previous.{c}") for c in others]))
+    return rows.where(F.col("previous").isNotNull() & same & ~F.col("Email").eqNullSafe(F.col("previous.Email"))).select(
+        KEY, "_source_file", F.col("_landed_at").alias("changed_at"), F.col("previous.Email").alias("old_email"),
+        F.col("Email").alias("new_email"))
+
+
 def customer_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = replayed_dimension(Retail(spark, data_dir))
     per_key = dim.groupBy(KEY).agg(F.count(F.lit(1)).alias("versions"))

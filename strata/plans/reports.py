@@ -8,7 +8,7 @@ and lateness, plus the per-source quality counts of the silver gate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import rules as R
@@ -17,7 +17,9 @@ from strata.operators import checks
 from strata.operators.quality import STATUS, classify
 from strata.plans.retail import Retail
 from strata.plans.silver import rules_for, typed
+from strata.session import scratch_dir
 from strata.sources.feeds import read_table
+from strata.sources.store import Store
 from strata.spec import ORDERS, SOURCES
 
 LATE_AFTER_DAYS = 30
@@ -75,13 +77,19 @@ def range_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phone_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The configured phone rule applied to silver customers."""
+    """The configured phone rule applied to silver customers.
+
+    Rows with an invalid phone are stored in ``reject.customers_phone`` with the reason.
+    """
     r = Retail(spark, data_dir)
     rules = [x for x in R.rules_from_rows(r.rule_rows, "customers") if x.name == "valid_phone"]
     rule = rules[0] if rules else R.valid_phone("Phone")
     fails = rule.failure()
     status = F.when(fails.isNull(), "undecided").when(fails, "invalid").otherwise("valid")
-    return r.valid("customers").select("CustomerID", "Phone", status.alias("phone_status"))
+    store, checked = Store(spark, scratch_dir(spark, "phones")), r.valid("customers").withColumn("phone_status", status)
+    store.overwrite(checked.where("phone_status = 'invalid'").drop("phone_status").withColumn(
+        "RejectReason", F.lit(rule.reason())), "reject", "customers_phone")
+    return checked.select("CustomerID", "Phone", "phone_status")
 
 
 def registry_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +147,51 @@ def late_orders_report(spark: SparkSession, data_dir: str, days: int = LATE_AFTE
         F.count_if(F.col("late") > days).alias("late_rows"),
         F.max("late").cast("int").alias("max_lateness_days"),
     )
+
+
+def file_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue of the fact that rest on each order file, and on no other one.
+
+    A file supports an order if it delivered the very line that the order kept.
+    """
+    r = Retail(spark, data_dir)
+    lines = typed(r.raw("orders"), ORDERS, keep=("_source_file",)).where("OrderID is not null").distinct()
+    kept = r.valid("orders").join(r.fact().select("OrderID", "SalesAmount"), "OrderID")
+    same = F.lit(True)
+    for c in ORDERS.columns:
+        same &= lines[c] == kept[c] if c == "OrderID" else lines[c].eqNullSafe(kept[c])
+    files = F.count("*").over(Window.partitionBy("OrderID"))
+    support = lines.join(kept, same).select("_source_file", kept["OrderID"], "SalesAmount").withColumn("sole", files == 1)
+    found = support.groupBy("_source_file").agg(
+        F.count("*").alias("orders"), F.sum("SalesAmount").alias("revenue"),
+        F.count_if("sole").alias("sole_orders"), F.sum(F.when(F.col("sole"), F.col("SalesAmount"))).alias("sole_revenue"))
+    every = r.raw("orders").select("_source_file").distinct().join(found, "_source_file", "left")
+    zero = {c: F.coalesce(c, F.lit(0)).cast("decimal(33,2)" if "revenue" in c else "bigint") for c in found.columns[1:]}
+    return every.withColumns(zero)
+
+
+def rule_change_impact(
+    spark: SparkSession, data_dir: str,
+    new_rules: tuple = (("customers", R.valid_phone("Phone")), ("orders", R.between("UnitPrice", 100, 50000))),
+) -> DataFrame:
+    """Silver records that new rules would remove, and the sales that would leave the fact with them.
+
+    One more row, of source ``all``, counts every order that would leave once.
+    """
+    r = Retail(spark, data_dir)
+    fact, parts = r.fact().select("OrderID", "CustomerID", "SalesAmount"), []
+    every = fact.withColumn("leaves", F.lit(False))
+    for source, rule in new_rules:
+        key, fails = SOURCES[source].keys[0], rule.failure()
+        leaving = r.valid(source).withColumn("status", F.when(fails, "rejected").when(fails.isNull(), "undecided")).where("status is not null")
+        sold = fact.groupBy(key).agg(F.count("*").alias("orders"), F.sum("SalesAmount").alias("revenue"))
+        parts.append(leaving.join(sold, key, "left").select(
+            F.lit(source).alias("source_name"), F.col(key).cast("bigint").alias("record_key"),
+            F.lit(rule.column).alias("column_name"), "status", "orders", "revenue"))
+        every = every.join(leaving.select(key, F.lit(True).alias("found")), key, "left").withColumn(
+            "leaves", F.col("leaves") | F.col("found").isNotNull()).drop("found")
+    parts.append(every.where("leaves").agg(F.count("*").alias("orders"), F.sum("SalesAmount").alias("revenue")).select(
+        F.lit("all").alias("source_name"), F.lit(None).cast("bigint").alias("record_key"), F.lit(None).cast("string").alias("column_name"),
+        F.lit(None).cast("string").alias("status"), "orders", "revenue"))
+    return checks.combine(parts).withColumns({
+        "orders": F.coalesce("orders", F.lit(0)), "revenue": F.coalesce("revenue", F.lit(0)).cast("decimal(33,2)")})

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from strata.operators import sales
 from strata.operators.quality import MISSING, STATUS, UNDECIDED
 from strata.plans.silver import Refined, refine_source, rules_for
-from strata.session import checkpoint_root, pin_utc, ts, utc_now_text
+from strata.session import pin_utc, scratch_dir, ts, utc_now_text
 from strata.sources.feeds import quality_rule_rows, read_feed
+from strata.sources.store import Store
 from strata.spec import SOURCES
 
 
@@ -49,13 +50,12 @@ class Retail:
         return self.refined(source, raw).silver.select(*spec.typed_columns())
 
     def fact(self) -> DataFrame:
-        """The order fact over stored dimensions.
+        """The order fact.
 
-        Stored rows have no partitioning of their own, so the join shuffles both
+        Dimensions dealt out anew have no partitioning by key, so the join shuffles both
         sides and Spark can split the walk-in customer's orders among tasks.
         """
-        checkpoint_root(self.spark)
-        products, customers = (self.valid(s).checkpoint() for s in ("products", "customers"))
+        products, customers = (self.valid(s).hint("rebalance") for s in ("products", "customers"))
         return sales.fact_orders(self.valid("orders"), products, customers)
 
 
@@ -124,6 +124,10 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.customer_lifetime_value(Retail(spark, data_dir).fact(), unique_orders=True)
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_cohort_retention(Retail(spark, data_dir).fact())
+
+
 def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.brand_performance(Retail(spark, data_dir).fact())
 
@@ -195,8 +199,11 @@ def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that are in neither silver nor reject: incomplete ones, and those whose rules meet a NULL."""
-    r, parts = Retail(spark, data_dir), []
+    """Rows that are in neither silver nor reject: incomplete ones, and those whose rules meet a NULL.
+
+    They are stored with all their columns as ``reject.<source>_unresolved``.
+    """
+    r, parts, store = Retail(spark, data_dir), [], Store(spark, scratch_dir(spark, "unresolved"))
     for source in ("orders", "products", "customers"):
         spec = SOURCES[source]
         ruled = [rule.column for rule in rules_for(spec, r.rule_rows)]
@@ -204,9 +211,9 @@ def quarantine_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
         def reason(columns: Sequence[str]) -> Column:
             return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"{c} is NULL")) for c in columns])
 
-        rows = r.refined(source).gate.classified.where(F.col(STATUS).isin(MISSING, UNDECIDED))
-        parts.append(rows.select(
-            F.lit(source).alias("source_name"), F.col(spec.keys[0]).cast("bigint").alias("record_key"),
-            F.col(STATUS).alias("status"),
-            F.when(F.col(STATUS) == MISSING, reason(spec.required)).otherwise(reason(ruled)).alias("RejectReason")))
+        rows = r.refined(source).gate.classified.where(F.col(STATUS).isin(MISSING, UNDECIDED)).withColumn(
+            "RejectReason", F.when(F.col(STATUS) == MISSING, reason(spec.required)).otherwise(reason(ruled)))
+        store.overwrite(rows.withColumnRenamed(STATUS, "status"), "reject", f"{source}_unresolved")
+        parts.append(store.read("reject", f"{source}_unresolved").select(
+            F.lit(source).alias("source_name"), F.col(spec.keys[0]).cast("bigint").alias("record_key"), "status", "RejectReason"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

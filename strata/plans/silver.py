@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json import numbers_as_written, parse_json
+from strata.functions.json import nested_types, numbers_as_written, parse_json
 from strata.functions.rules import Rule, rules_from_rows
 from strata.operators.flatten import flatten
 from strata.operators.quality import REJECTED, STATUS, Gate, gate, stamp_processed
@@ -69,6 +69,12 @@ def spec_from_registry(name: str, registry: Sequence, stored: Sequence[str]) ->
     return SourceSpec(name, tuple(columns), {c: types.get(c, "string") for c in columns})
 
 
+def with_found_structure(bronze: DataFrame) -> DataFrame:
+    """Flatten the nested JSON that text columns of a bronze table hold, by the structure found in it."""
+    found = nested_types(bronze, [c for c in bronze.columns if c not in OWN_COLUMNS])
+    return flatten(bronze.withColumns({c: parse_json(f"`{c}`", kind) for c, kind in found.items()}))
+
+
 def rules_for(spec: SourceSpec, rule_rows: Sequence) -> list[Rule]:
     return rules_from_rows(rule_rows, spec.name, skip=spec.skip_rules)
 

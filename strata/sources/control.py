@@ -22,6 +22,8 @@ AUDIT_SCHEMAS = {
     "records_processed bigint, execution_time timestamp, error_message string",
 }
 SCHEMA_HISTORY = "source_name string, column_name string, first_file string, position int"
+#: Which bronze batches each silver table holds: one row for each source.
+REFINED = ("progress", "refined_batches")
 _KEYED = {"source_config": "source_name", "watermark_state": "source_name"}
 
 
@@ -115,13 +117,13 @@ def update_marks(store: Store, updates: DataFrame) -> None:
 
     ``updates`` has ``source_name`` and ``watermark_value``, or ``last_processed_file``
     with its ``last_processed_timestamp``, or all three; NULL keeps the old value and
-    neither moves backwards.
+    neither moves backwards.  A source without a row gets one.
     """
     marks = store.read(CONTROL, "watermark_state")
     u = updates.select(
         "source_name", *[F.col(c).alias(f"_new_{c}") for c in updates.columns if c != "source_name"]
     )
-    j = marks.join(u, "source_name", "left")
+    j = marks.join(u, "source_name", "full")
     cols = {}
     if "_new_last_processed_timestamp" in j.columns:
         old, new = F.col("last_processed_timestamp"), F.col("_new_last_processed_timestamp")
@@ -130,3 +132,17 @@ def update_marks(store: Store, updates: DataFrame) -> None:
     if "_new_watermark_value" in j.columns:
         cols["watermark_value"] = F.greatest(F.col("watermark_value"), F.col("_new_watermark_value"))
     store.overwrite(j.withColumns(cols).select(*marks.columns), CONTROL, "watermark_state")
+
+
+def refined_batches(store: Store, source: str) -> set[int] | None:
+    """Bronze batches that the source's silver table holds; None if it was never written."""
+    found = store.read_or_none(*REFINED)
+    rows = found.where(F.col("source_name") == source).select("ingest_batches").collect() if found is not None else []
+    return set(rows[0][0]) if rows else None
+
+
+def with_refined_batches(store: Store, source: str, batches: set[int]) -> DataFrame:
+    """The record of refined batches with ``batches`` as those of the source."""
+    row = store.spark.createDataFrame([(source, sorted(batches))], "source_name string, ingest_batches array<int>")
+    found = store.read_or_none(*REFINED)
+    return row if found is None else found.where(F.col("source_name") != source).unionByName(row)

@@ -45,6 +45,8 @@ ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS'Z'"
 NO_TEXT = "\u0000"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOBS = {"csv": "*.csv", "json": "*.json", "parquet": "*.parquet"}
+#: A file counts however much older it is than others; otherwise late deliveries are passed over.
+ANY_AGE = "36500d"
 #: Files of a batch unless the caller says otherwise, and CSV headers opened at the same time.
 MAX_FILES, HEADER_READERS = 1000, 16
 
@@ -226,7 +228,7 @@ def each_batch(
     paths = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true").option("pathGlobFilter", glob or _GLOBS[file_format])
-        .option("maxFilesPerTrigger", str(max_files)).load(landing_dir)
+        .option("maxFilesPerTrigger", str(max_files)).option("maxFileAge", ANY_AGE).load(landing_dir)
         .select(arrival(F.col("path"), F.col("modificationTime")).alias("at"), "path")
     )
 

@@ -125,6 +125,28 @@ def test_progress_is_made_up_for_after_a_stop(delivered, monkeypatch):
     assert marks["exchange_rates"] == "r3.json" and p.store.count("bronze", "exchange_rates") == before + 1
 
 
+def test_no_batch_is_passed_over_whatever_the_run_time(spark):
+    root = tempfile.mkdtemp(prefix="strata-times-")
+    p = Platform(spark, Store(spark, root + "/store"), root)
+    only = seeds(spark)
+    only["source_config"] = only["source_config"].where("source_name = 'customers'")
+    only["watermark_state"] = only["watermark_state"].limit(0)
+    control.setup(p.store, only)
+    # Later files come first, by months, in runs whose times repeat and go back.
+    for day, at in ((28, "2025-03-02"), (15, "2025-03-02"), (14, "2025-03-01"), (1, "2025-02-01")):
+        deliver(root, "customers", day, f"c{day}.csv", HEADER + f"{day},An,A,a@example.com,,Pune,MH,2025-01-{day:02} 00:00:00\n"
+                f"99,An,A,a@example.com,,City {day},MH,2025-01-{day:02} 00:00:00\n")
+        os.utime(f"{root}/landing/customers/arrival=202501{day:02}T000000000000Z/c{day}.csv", (day * 864000, day * 864000))
+        run = Run(f"run-{day}", f"{at} 00:00:00")
+        load_bronze(p, run)
+        assert [r["valid"] for r in refine_silver(p, run).collect()] == [2]
+    assert [r["valid"] for r in refine_silver(p, run).collect()] == [0]
+    assert {r["CustomerID"]: r["City"] for r in p.store.read("silver", "customers").collect()} == {
+        1: "Pune", 14: "Pune", 15: "Pune", 28: "Pune", 99: "City 28"}
+    marks = [tuple(r)[:2] for r in p.store.read("metadata", "watermark_state").collect()]
+    assert marks == [("customers", "c28.csv")]  # also for a source without a row before
+
+
 def test_table_checks_fail_on_bad_tables(spark):
     bad = spark.createDataFrame([(1, -1), (1, None)], "id int, amount int")
     found = checks.combine([
