@@ -26,7 +26,10 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        special = {t.content: number for number, t in self.tokenizer.get_added_tokens_decoder().items()}
+        #: Names of special tokens stand for their ids wherever a text has them, also within a word.
+        self.special = {name: np.array([number], "<u4").tobytes() for name, number in special.items()}
+        self.names = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.lowers = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode(
             "a", add_special_tokens=False).ids
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
@@ -59,7 +62,11 @@ class WordIds(dict):
         """The ids of a whole text (null counts as empty)."""
         if len(self) > WORDS_KEPT:
             self.clear()
-        return b"".join(map(self.__getitem__, UNIT.findall(text or "")))
+        text = text or ""
+        if self.names and self.names.search(text):
+            return b"".join(self.special.get(part) or b"".join(map(self.__getitem__, UNIT.findall(part)))
+                            for part in self.names.split(text))
+        return b"".join(map(self.__getitem__, UNIT.findall(text)))
 
 
 _loaded: dict[str, WordIds] = {}
