@@ -90,6 +90,31 @@ GRANT = "(?:licensed|released|distributed|available) under (?:the )?(?:terms of
 #: Identifiers that name software too: only "licensed under" makes them a licence.
 SOFTWARE = {"postgresql", "zlib"}
 
+#: Licences known by their wording: label and expression.
+WORDINGS = [
+    ("agpl", "free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
+    ("artistic", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("bsd", "redistributions of source code must retain the above copyright notice"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsl-1.0", "to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("cc0-1.0", "waived all copyright and related or neighboring rights"),
+    ("epl", "accompanying materials are made available under the terms of the eclipse public license"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("gpl", "free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("hpnd", "permission to use copy modify and distribute this software and its documentation for any purpose (?:and )?without fee is hereby granted"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("json", "the software shall be used for good not evil"),
+    ("lgpl", "free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license"),
+    ("ofl-1.1", "this font software is licensed under the sil open font license"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+]
+
 #: Notices that name no licence: label and expression.
 NOTICES = [
     ("all-rights-reserved", "all rights reserved"),
@@ -131,6 +156,7 @@ def rules() -> list[Rule]:
         ]
         if identifier.startswith("cc by "):  # stands for nothing else, so it needs no words before it
             forms.append((label, 0.8, "", re.sub(r" (\d 0)", rf"{VERSION}\1", identifier)))
+    forms += [(label, 0.9, "", text) for label, text in WORDINGS]
     forms += [(label, 0.5, "", text) for label, text in NOTICES]
     forms.sort(key=lambda form: -form[1])
     found = []
@@ -170,20 +196,22 @@ def places(line: bytes, phrase: bytes) -> Iterator[int]:
 def detect(line: bytes) -> list[Detection]:
     """Detections in a line of words, by start; none overlaps one of higher priority."""
     kept: list[Detection] = []
-    present: dict[bytes, bool] = {}
+    taken, present = bytearray(len(line)), {}
     for rule in rules():
         if rule.keyword not in present:
             present[rule.keyword] = rule.keyword in line
         if present[rule.keyword]:
             for match in rule.pattern.finditer(line):
-                if all(match.end() <= other.start or match.start() >= other.end for other in kept):
-                    kept.append(Detection(rule.label, rule.confidence, match.start(), match.end()))
+                start, end = match.span()
+                if not any(taken[start:end]):
+                    taken[start:end] = b"x" * (end - start)
+                    kept.append(Detection(rule.label, rule.confidence, start, end))
     return sorted(kept, key=lambda d: d.start)
 
 
 #: One of these stands in every rule's matches; texts without them are done.
 ANCHORS = (b"licen", b"spdx", b"rights", b"domain", b"redistribution", b"permission", b"warranty", b"creative",
-           b"cc0", b"clause", b"attribution", b"cecill", b" cc by ", b"released under", b"distributed under",
+           b"cc0", b"clause", b"software", b"document", b"attribution", b"cecill", b" cc by ", b"released under", b"distributed under",
            b"available under")
 
 
@@ -191,7 +219,7 @@ def scan(text: str | None) -> tuple:
     line = words(text)
     found = [(at, label) for phrase, label in BASE.items() for at in places(line, f" {phrase} ".encode())]
     detections = detect(line) if any(anchor in line for anchor in ANCHORS) else []
-    index = sorted(line.count(b" ", 0, at) for at, _ in found)
+    index = [line.count(b" ", 0, at) for at in (min(found)[0], max(found)[0])] if found else []
     base = sorted({label for _, label in found})
     return (line.count(b" ") - 1, len(found), index[0] if index else None, index[-1] if index else None,
             base, sorted({*base, *(d.label for d in detections)}),

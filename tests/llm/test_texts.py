@@ -1,6 +1,7 @@
 """Operators on texts, on small rows made up for the tests."""
 
 import re
+import time
 import zlib
 
 import numpy as np
@@ -17,7 +18,8 @@ from strata.session import scratch_dir
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, found string"
 # Made-up texts with odd spaces, marks, scripts and lengths; the tokens in them are invented.
 TEXTS = [None, "", " ", "a", "Hello,  world!\n\nIt's 5 o'clock.", "é語𠀀 ▁x \t end ", "word " * 5000, "x" * 3000,
-         "Straße, <|endoftext|> ... ΑΣ", "same text here", "same text here"]
+         "Straße, <|endoftext|> ... ΑΣ", "a<|endoftext|>b \n<|startoftext|><|endoftext|>'s <|ENDOFTEXT|>",
+         "same text here", "same text here"]
 
 
 @pytest.fixture(scope="module")
@@ -27,9 +29,7 @@ def docs(spark):
 
 @pytest.fixture(scope="module")
 def bpe():
-    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
 
 
 def test_packing_covers_every_token_once(docs, bpe):
@@ -96,7 +96,6 @@ def test_token_files_round_trip_in_any_order(spark, docs):
     path, vocabulary = scratch_dir(spark, "test-tokens"), tokenizer_file("word_bpe_49k.json")
     token_files.write_token_files(docs, path, vocabulary, end_id=2, text_per_file=9000)
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     index = token_files.token_index(spark, path)
     got = {r["id"]: r for r in token_files.read_token_files(index.orderBy(F.xxhash64("id")), path).collect()}
     start = 0
@@ -210,6 +209,35 @@ def example(pattern, whole):
     return re.sub(r"\[(\w)\w*\]", r"\1", re.sub(r"(.)\?", r"\1" if whole else "", pattern))
 
 
+def test_licence_scan_grows_with_the_text_alone():
+    def seconds(n):
+        text = "isc license apache license version 2 0 " * n
+        start = time.perf_counter()
+        found = licenses.scan(text)
+        assert found[:4] == (7 * n, n, 2, 7 * n - 5) and found[5] == ["apache", "apache-2.0", "isc"]
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(40_000) < 8 * max(seconds(10_000), 0.05)
+
+
+def plain_labels(text):
+    """Each rule tried on the whole text, the most specific first; a match goes if it overlaps an earlier one."""
+    line, kept = licenses.words(text), []
+    for rule in licenses.rules():
+        for match in rule.pattern.finditer(line):
+            if all(match.end() <= start or match.start() >= end for _, start, end in kept):
+                kept.append((rule.label, match.start(), match.end()))
+    base = {label for phrase, label in licenses.BASE.items() if f" {phrase} ".encode() in line}
+    return sorted(base | {label for label, _, _ in kept})
+
+
+def test_licence_scan_equals_a_plain_search(data_root):
+    texts = pq.read_table(f"{data_root}/sf0.01/documents.parquet", columns=["text"])["text"].to_pylist()
+    assert all(licenses.scan(text)[5] == plain_labels(text) for text in texts)
+    assert sum(bool(licenses.scan(text)[5]) for text in texts) > 20
+
+
 def test_every_licence_rule_fires():
     for rule in licenses.rules():
         for whole in (True, False):
