@@ -6,6 +6,11 @@ to find a pair at the threshold with the recall asked for; texts that share a ba
 meet, and their full sets decide.  Large bands are cut into blocks that meet in
 pairs, so no task holds more than two blocks, and tasks return counts of links and
 the edges of a spanning forest, not pairs.
+
+Many near copies of one text would all meet each other.  They are compared with
+their middle instead, the n-grams that most of them have: as 1 - similarity is a
+distance, two texts whose distances from the middle add up to less than the
+threshold allows are linked, without a look at the pair.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from math import ceil, log, log1p
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import written
@@ -26,6 +31,8 @@ from strata.llm.common import written
 BLOCK, WIDTH = 512, 8192
 #: Earlier bands that are looked at to drop a band whose texts have all met before.
 LOOK_BACK = 6
+#: Texts from which a group's middle is taken.
+SAMPLED = 63
 
 
 def bands_for(threshold: float, recall: float, most: int = 20) -> tuple[int, int]:
@@ -120,6 +127,9 @@ def linked(threshold: float):
         sizes = [np.array([len(g) for g in side]) for side in sets]
         shared = overlaps(*sets)
         links = shared >= threshold * (sizes[0][:, None] + sizes[1][None] - shared) - 1e-3
+        # Texts of one core are linked already.
+        cores = [side["core"].to_numpy() for side in (left, right)]
+        links &= (cores[0][:, None] != cores[1][None]) | (cores[0][:, None] < 0)
         # A pair counts in the first band that it shares.
         a, b = np.stack(left["bands"]), np.stack(right["bands"])
         band = int(np.flatnonzero(a[0] == cell["key"].iloc[0])[0])
@@ -141,6 +151,34 @@ def linked(threshold: float):
     return compare
 
 
+def cores_of(meeting: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """row and core of the texts in large bands that lie close to their group's middle; all of one core are linked."""
+    large = meeting.where(F.col("n") > BLOCK)
+    # Near copies share enough bands that nearly all of them come to the same least row.
+    leaders = written(large.groupBy("key").agg(F.min("row").alias("core")), "cores")
+    groups = written(large.join(leaders, "key").groupBy("row").agg(F.min("core").alias("core")), "cores")
+
+    def middle(texts: pd.DataFrame) -> pd.DataFrame:
+        grams, n = np.unique(np.concatenate([np.frombuffer(g, "<u4") for g in texts["grams"]]), return_counts=True)
+        return pd.DataFrame({"core": texts["core"].iloc[:1], "middle": [grams[2 * n > len(texts)].tobytes()]})
+
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = []
+            for grams, centre in zip(batch["grams"], batch["middle"]):
+                a, b = np.frombuffer(grams, "<u4"), np.frombuffer(centre, "<u4")
+                shared = len(np.intersect1d(a, b))
+                kept.append(2 * shared >= (1 + threshold) * (len(a) + len(b) - shared))
+            yield batch.loc[kept, ["row", "core"]]
+
+    # Any set will do as a middle; a few texts give a good one.
+    few = F.row_number().over(Window.partitionBy("core").orderBy(F.xxhash64("row"), "row"))
+    sample = groups.withColumn("place", few).where(F.col("place") <= SAMPLED).select("row", "core")
+    middles = written(sample.join(signed.select("row", "grams"), "row").groupBy("core").applyInPandas(middle, "core long, middle binary"), "cores")
+    return written(groups.join(signed.select("row", "grams"), "row").join(middles, "core").select(
+        "row", "core", "grams", "middle").mapInPandas(close, "row long, core long"), "cores")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """row and root (the least row of its connected component) for rows of edges (row, root).
 
@@ -182,8 +220,9 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: fl
         F.min("row").alias("row"), F.min("id").alias("least_id"), F.count("*").alias("copies")), "classes")
     members = classes.where("size > 0").select("row", "copies").join(signed.select("row", "bands"), "row")
     keyed = members.select("row", F.explode("bands").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "bands")
     meeting = written(keyed.join(shared, "key"), "bands")
+    cores = cores_of(meeting, signed, threshold)
 
     # Drop bands whose texts all share an earlier one, then deal the rest out in cells.
     earlier = [f"b{k}" for k in range(min(LOOK_BACK, bands))]
@@ -192,13 +231,26 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: fl
     ranges = seen.groupBy("key").agg(F.min("at").alias("at"), *[
         (F.min(b) == F.max(b)).alias(b) for b in earlier])
     kept = ranges.where(" and ".join(f"(at <= {k + 1} or not {b})" for k, b in enumerate(earlier))).select("key")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    cells = meeting.join(written(kept, "bands"), "key").withColumn("blocks", blocks).withColumn(
-        "block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "row", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    full = cells.join(signed.select("row", "bands", "grams"), "row").join(classes.select("row", "copies"), "row")
+    kept = written(kept, "bands")
+    # In each band, the texts of its commonest core need not meet each other.
+    placed = written(meeting.join(kept, "key").join(cores, "row", "left"), "bands")
+    by_core = placed.groupBy("key", "core").agg(F.count("*").alias("size"))
+    known = F.col("core").isNotNull()
+    bands_of = written(by_core.groupBy("key").agg(
+        F.max_by("core", F.when(known, F.col("size"))).alias("main"), F.sum("size").alias("n"),
+        F.coalesce(F.max(F.when(known, F.col("size"))), F.lit(0)).alias("alike")), "bands")
+    alike, other = F.ceil(F.col("alike") / BLOCK).cast("int"), F.ceil((F.col("n") - F.col("alike")) / BLOCK).cast("int")
+    inside, number = F.coalesce(F.col("core") == F.col("main"), F.lit(False)), F.xxhash64("row")
+    cells = placed.drop("n").join(bands_of, "key").withColumn(
+        "block", F.when(inside, other + F.pmod(number, alike)).otherwise(F.pmod(number, other)).cast("int")).withColumn(
+        "partner", F.explode(F.when(~inside, F.sequence(F.lit(0), other + alike - 1)).when(other > 0, F.sequence(F.lit(0), other - 1)))).select(
+        "row", "key", "core", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    full = cells.join(signed.select("row", "bands", "grams"), "row").join(classes.select("row", "copies"), "row").withColumn(
+        "core", F.coalesce("core", F.lit(-1)))
     found = written(full.groupBy("key", "low", "high").applyInPandas(linked(threshold), "row long, root long, links long"), "links")
+    sized = written(cores.join(classes.select("row", "copies"), "row"), "cores")
+    whole = written(sized.groupBy("core").agg(F.min("row").alias("root"), F.sum("copies").alias("all")), "cores")
+    found = found.union(sized.join(whole, "core").select("row", "root", (F.col("all") - F.col("copies")).alias("links")))
 
     links = found.groupBy("row").agg(F.sum("links").alias("links"))
     roots = components(found.select("row", "root"))

@@ -128,7 +128,9 @@ def test_archive_gives_back_records(spark):
     assert spark.read.parquet(f"{path}/payloads").count() == 2
 
 
-def test_jaccard_join_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [512, 4])
+def test_jaccard_join_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)  # small blocks make large groups of the few texts
     random = np.random.default_rng(4)
     words = [f"w{i}" for i in range(400)]
     texts = [None, "", "...", "one two", "One, two!"]
