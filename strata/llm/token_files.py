@@ -149,7 +149,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     files = index.groupBy("place").agg(F.sum("n_tokens").alias("in_file"))  # one row for each file
     before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("place", F.coalesce(F.sum("in_file").over(before), F.lit(0)).alias("before"))
-    return index.join(F.broadcast(files), "place").select(
+    return index.join(files, "place").select(
         "file", "id", "offset", "bytes", "n_tokens", (F.col("before") + F.col("start_in_file")).alias("start"))
 
 
