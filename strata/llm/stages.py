@@ -39,8 +39,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     found = free_name(docs, "secrets")
     marked = secrets.with_secrets(docs, name=found)
     text = F.when(F.size(found) > 0, secrets.redacted(F.col("text"), F.col(found))).otherwise(F.col("text"))
-    return marked.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.size(found) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    marked = marked.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        marked = marked.withColumn("n_chars", F.when(F.size(found) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return marked.select(*docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
