@@ -30,18 +30,23 @@ def letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def buckets(text: str) -> Iterator[np.ndarray]:
-    """Hash buckets of the n-grams of the lower-cased letters, with a space for anything else."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    for at in range(0, max(len(codes), 1), BLOCK):
+def buckets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text, bucket) of the n-grams of the lower-cased letters of many texts, with a space for anything else."""
+    lowered = [text.lower() for text in texts]
+    codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), "<u4")
+    ends = np.cumsum([len(text) for text in lowered])
+    for at in range(0, len(codes), BLOCK):
         block = codes[at:at + BLOCK + max(LENGTHS) - 1]
         block = np.where(letters()[block], block, np.uint32(32))
+        places = np.arange(at, min(at + BLOCK, len(codes)))
+        owner = np.searchsorted(ends, places, "right")
         for n in LENGTHS:
-            gram = block[:len(block) - n + 1].copy()
+            gram = block[:max(len(block) - n + 1, 0)].copy()
             for k in range(1, n):
                 gram = gram * np.uint32(0x01000193) ^ block[k:len(block) - n + 1 + k]
             gram = gram[:BLOCK]  # the n-grams that start in this block
-            yield (gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
+            whole = places[:len(gram)] + n <= ends[owner[:len(gram)]]  # and end in their text
+            yield owner[:len(gram)][whole], ((gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS))[whole]
 
 
 def has_letter(text: str) -> bool:
@@ -50,7 +55,7 @@ def has_letter(text: str) -> bool:
 
 @dataclass
 class LanguageModel:
-    """Languages in order of name; their log shares; log probabilities by bucket and language.
+    """Languages in order of name; their log shares; log probabilities by language and bucket.
 
     ``usual`` and ``spread`` are the mean and the standard deviation of the log
     probability of one n-gram in a text of each language.
@@ -62,36 +67,29 @@ class LanguageModel:
     usual: np.ndarray
     spread: np.ndarray
 
-    def odds(self, text: str) -> tuple[np.ndarray, int]:
-        """The joint log probability of a text and each language, and the number of its n-grams."""
-        odds, n = self.shares.copy(), 0
-        for grams in buckets(text):
-            odds += self.weights[grams].sum(axis=0)
-            n += len(grams)
-        return odds, n
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language (ties: first by name) and its posterior; ("und", 0.0) without a letter."""
-        if not text or not self.languages or not has_letter(text):
-            return "und", 0.0
-        odds, _ = self.odds(text)
-        best = int(odds.argmax())
-        return self.languages[best], float(1 / np.exp(odds - odds[best]).sum())
-
-    def knows(self, text: str | None, sure: float) -> bool:
-        """Whether one language has a posterior of at least ``sure`` and the text reads like that language.
-
-        The posterior only weighs the learned languages against each other.  A text in
-        none of them shows in n-grams that are rare in the likeliest one too: their mean
-        log probability is then more than ``FAR`` spreads below the usual one, with an
-        allowance for chance in short texts.
+    def judged(self, texts: pd.Series) -> pd.DataFrame:
+        """For each text: its likeliest language (ties: first by name), that one's posterior, and how far it reads unlike it.
+
+        ``below`` is by how much the mean log probability of the text's n-grams falls
+        below the language's usual one, in what is allowed for a text of its length.
+        Without a letter, or without any language, it is "und", 0 and infinity.
         """
-        if not text or not self.languages or not has_letter(text):
-            return False
-        odds, n = self.odds(text)
-        best = int(odds.argmax())
-        below = self.usual[best] - (odds[best] - self.shares[best]) / max(n, 1)
-        return bool(np.exp(odds - odds[best]).sum() * sure <= 1 and below <= self.spread[best] * (FAR + CHANCE / max(n, 1) ** 0.5))
+        found = pd.DataFrame({"lang_pred": "und", "score": 0.0, "below": np.inf}, index=texts.index)
+        told = texts[[bool(self.languages) and bool(t) and has_letter(t) for t in texts]]
+        if told.empty:
+            return found
+        # The batch is a sparse matrix of texts and buckets, multiplied by the log probabilities.
+        odds, n = np.tile(self.shares, (len(told), 1)), np.zeros(len(told), np.int64)
+        for owner, grams in buckets(told.tolist()):
+            n += np.bincount(owner, minlength=len(told))
+            for language in range(len(self.languages)):
+                odds[:, language] += np.bincount(owner, self.weights[language][grams], len(told))
+        best, row, n = odds.argmax(axis=1), np.arange(len(told)), np.maximum(n, 1)
+        lacking = self.usual[best] - (odds[row, best] - self.shares[best]) / n
+        found.loc[told.index, "lang_pred"] = np.array(self.languages, object)[best]
+        found.loc[told.index, "score"] = 1 / np.exp(odds - odds[row, best][:, None]).sum(axis=1)
+        found.loc[told.index, "below"] = lacking / (self.spread[best] * (FAR + CHANCE / n ** 0.5))
+        return found
 
 
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -111,7 +109,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
                     yield from rows()
                 n = seen.setdefault(lang, np.zeros((1 << BITS) + 1, np.int64))
                 n[-1] += 1  # the last place counts texts
-                for grams in buckets(text):
+                for _, grams in buckets([text]):
                     n[:-1] += np.bincount(grams, minlength=1 << BITS)
         yield from rows()
 
@@ -126,7 +124,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     weights = np.log(chances)
     usual = (chances * weights).sum(axis=0)
     spread = np.sqrt((chances * (weights - usual) ** 2).sum(axis=0))
-    return LanguageModel(languages, np.log(texts / max(texts.sum(), 1)), weights, usual, spread)
+    return LanguageModel(languages, np.log(texts / max(texts.sum(), 1)), np.ascontiguousarray(weights.T), usual, spread)
 
 
 def predicted(text: Column, model: LanguageModel) -> Column:
@@ -134,18 +132,23 @@ def predicted(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sent.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return sent.value.judged(texts)[["lang_pred", "score"]]
 
     sent = SparkSession.active().sparkContext.broadcast(model)  # languages x buckets, whatever the corpus
     return predict(text)
 
 
 def known(text: Column, model: LanguageModel, sure: float) -> Column:
-    """Whether a text is in one of the learned languages, and in which is clear."""
+    """Whether a text is in one of the learned languages, and in which is clear.
+
+    The posterior only weighs the learned languages against each other.  A text in none
+    of them shows in n-grams that are rare in the likeliest one too.
+    """
 
     @F.pandas_udf("boolean")
     def know(texts: pd.Series) -> pd.Series:
-        return pd.Series([sent.value.knows(t, sure) for t in texts], dtype=bool)
+        found = sent.value.judged(texts)
+        return (found["score"] >= sure) & (found["below"] <= 1)
 
     sent = SparkSession.active().sparkContext.broadcast(model)
     return know(text)

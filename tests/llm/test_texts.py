@@ -5,6 +5,7 @@ import time
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
@@ -273,8 +274,32 @@ def test_language_on_held_out_documents(spark, data_root):
     model = language.learn(docs.where("not kept"))
     rows = docs.where("kept").select("lang", language.predicted(F.col("text"), model).alias("p")).collect()
     assert np.mean([r["lang"] == r["p"]["lang_pred"] for r in rows]) >= 0.95
-    assert model.predict(None) == model.predict("12 !") == ("und", 0.0)
-    assert language.learn(docs.limit(0)).predict("text") == ("und", 0.0)
+    odd = pd.Series([None, "12 !", ""])
+    assert (model.judged(odd)["lang_pred"] == "und").all() and not model.judged(odd)["score"].any()
+    assert language.learn(docs.limit(0)).judged(pd.Series(["text"]))["lang_pred"].tolist() == ["und"]
+
+
+def test_batches_score_texts_as_one_by_one(spark, monkeypatch):
+    # Made-up words; the model's figures are recomputed n-gram by n-gram.
+    rows = [("a", "the cat sat"), ("a", "that hat"), ("b", "der Hut saß"), ("b", None), ("c", "12")]
+    model = language.learn(spark.createDataFrame(rows, "lang string, text string"))
+    texts = ["The hat", "x", "der", None, "Ä-the 1 saß", "that cat " * 40]
+    whole = model.judged(pd.Series(texts))
+    monkeypatch.setattr(language, "BLOCK", 7)
+    assert np.allclose(whole["score"], model.judged(pd.Series(texts))["score"])
+    for text, lang, score in zip(texts, whole["lang_pred"], whole["score"]):
+        if text is None:
+            continue
+        plain = "".join(c if c.isalpha() else " " for c in text.lower())
+        odds = model.shares.copy()
+        for n in language.LENGTHS:
+            for at in range(len(plain) - n + 1):
+                gram = ord(plain[at])
+                for c in plain[at + 1:at + n]:
+                    gram = gram * 0x01000193 % 2**32 ^ ord(c)
+                odds += model.weights[:, gram * 0x9E3779B1 % 2**32 >> 32 - language.BITS]
+        chances = np.exp(odds - odds.max())
+        assert lang == model.languages[int(odds.argmax())] and np.isclose(score, chances.max() / chances.sum())
 
 
 def test_texts_in_unlearned_languages_are_dropped(spark, data_root):
