@@ -63,7 +63,7 @@ class WordIds(dict):
         if len(self) > WORDS_KEPT:
             self.clear()
         text = text or ""
-        if self.names and self.names.search(text):
+        if any(name in text for name in self.special):
             return b"".join(self.special.get(part) or b"".join(map(self.__getitem__, UNIT.findall(part)))
                             for part in self.names.split(text))
         return b"".join(map(self.__getitem__, UNIT.findall(text)))
