@@ -26,23 +26,22 @@ TRACKED = ("City", "State")
 SILVER_COLUMNS = (KEY,) + ATTRS + ("LastUpdated",)
 FIRST_LOAD_AT = "2025-01-01 00:00:00"
 CHANGES_AT = "2026-01-10 00:00:00"
-UPSERT_CUTOFF = "2025-06-30 00:00:00"
 SAMPLE_CUSTOMER = 1000
 
 
-def _silver(r: Retail, raw: DataFrame | None = None) -> DataFrame:
+def silver_rows(r: Retail, raw: DataFrame | None = None) -> DataFrame:
     return r.valid("customers", raw).select(*SILVER_COLUMNS)
 
 
 def initial_dimension(r: Retail, first_load_at: str = FIRST_LOAD_AT) -> DataFrame:
     """First load from the customers that had landed before the load instant."""
     early = landed_before(r.raw("customers"), first_load_at)
-    return scd2.initial_versions(_silver(r, early), KEY, ATTRS, ts(first_load_at))
+    return scd2.initial_versions(silver_rows(r, early), KEY, ATTRS, ts(first_load_at))
 
 
 def applied_dimension(r: Retail, changes_at: str = CHANGES_AT) -> DataFrame:
     """Dimension after the first load and one change batch of all customers."""
-    return scd2.apply_changes(initial_dimension(r), _silver(r), KEY, ATTRS, TRACKED, ts(changes_at))
+    return scd2.apply_changes(initial_dimension(r), silver_rows(r), KEY, ATTRS, TRACKED, ts(changes_at))
 
 
 def per_file_valid(r: Retail) -> DataFrame:
@@ -69,7 +68,7 @@ def scd2_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Retail(spark, data_dir)
-    changes = scd2.detect_changes(scd2.current(initial_dimension(r)), _silver(r), KEY, TRACKED)
+    changes = scd2.detect_changes(scd2.current(initial_dimension(r)), silver_rows(r), KEY, TRACKED)
     return changes.select(
         KEY, F.col("old_City").alias("old_city"), F.col("old_State").alias("old_state"),
         F.col("City").alias("new_city"), F.col("State").alias("new_state"), "change",
@@ -91,7 +90,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_city_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers with customer 1000 moved to Tamsk (a what-if edit)."""
-    s = _silver(Retail(spark, data_dir))
+    s = silver_rows(Retail(spark, data_dir))
     return override(s, "City", F.col(KEY) == SAMPLE_CUSTOMER, "Tamsk")
 
 
@@ -99,7 +98,7 @@ def customer_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Retail(spark, data_dir)
     marks = read_table(spark, data_dir, "watermark_state").filter(F.col("source_name") == "customers")
     mark = marks.select(F.max(F.col("watermark_value").cast("timestamp"))).first()[0]
-    return incremental.since(_silver(r), "LastUpdated", mark)
+    return incremental.since(silver_rows(r), "LastUpdated", mark)
 
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,18 +109,6 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.advance(marks, "customers", inc, "LastUpdated").select("source_name", "watermark_value")
 
 
-def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = Retail(spark, data_dir)
-    raw = r.raw("customers")
-    target = _silver(r, landed_before(raw, UPSERT_CUTOFF, inclusive=True))
-    delta = _silver(r, raw.filter(F.col("_landed_at") > ts(UPSERT_CUTOFF)))
-    return incremental.upsert(target, delta, [KEY], "LastUpdated")
-
-
-def scd2_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replayed_dimension(Retail(spark, data_dir))
-
-
 def customer_email_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that differ from their customer's previous valid one in the email address alone.
 

@@ -26,8 +26,9 @@ from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "reject", "gold", "metadata", "audit")
 BATCH_COLUMN = "ingest_batch"
+CLOSED_BY = "closed_by"
 #: Partition columns that are no part of a table's rows.
-DEALT_BY = (BATCH_COLUMN, "sales_day")
+DEALT_BY = (BATCH_COLUMN, "sales_day", CLOSED_BY)
 #: Beside the files of a table whose columns grow; the name holds the number of columns.
 SCHEMA_FILE = "_schema-"
 #: Tasks may put files of a replacement straight into its folder, which counts only once it is whole.

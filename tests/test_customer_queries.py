@@ -37,7 +37,7 @@ def test_current_customers(spark, folder, applied):
 
 
 def test_versions_by_city_and_by_order_day(spark, folder):
-    versions = customers.scd2_replay_history(spark, folder).collect()
+    versions = jobs.scd2_replay_history(spark, folder).collect()
     found = {(r["City"], r["State"]): r["customers"] for r in customers.current_customers_by_city(spark, folder).collect()}
     want = Counter()
     for r in versions:

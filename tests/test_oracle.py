@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import customers, reports, retail
+from strata.plans import customers, jobs, reports, retail
 from strata.plans.retail_sql import ORACLE
 from tests.compare import diff, duck, duck_rows, spark_rows
 
@@ -37,7 +37,7 @@ QUERIES = {
     "phone_validation": reports.phone_validation,
     "customer_city_override": customers.customer_city_override,
     "customer_increment": customers.customer_increment,
-    "incremental_upsert": customers.incremental_upsert,
+    "incremental_upsert": jobs.incremental_upsert,
     "scd2_initial_load": customers.scd2_initial_load,
     "detect_customer_changes": customers.detect_customer_changes,
     "scd2_apply_changes": customers.scd2_apply_changes,

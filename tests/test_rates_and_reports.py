@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import customers, rates, reports, retail
+from strata.plans import customers, jobs, rates, reports, retail
 from strata.sources.feeds import read_table
 
 
@@ -57,7 +57,7 @@ def test_rescued_data(spark, sf):
 
 def test_schema_inference(spark, sf):
     got = {(r["source_name"], r["column_name"]): (r["first_file"], r["position"])
-           for r in rates.schema_inference(spark, sf).collect()}
+           for r in jobs.schema_inference(spark, sf).collect()}
     assert got[("orders", "OrderID")][1] == 1
     assert got[("orders", "Channel")][1] == 8
     first_channel = (
@@ -69,7 +69,7 @@ def test_schema_inference(spark, sf):
 
 
 def test_customer_history_contiguous(spark, sf):
-    dim = customers.scd2_replay_history(spark, sf)
+    dim = jobs.scd2_replay_history(spark, sf)
     rows = dim.orderBy("CustomerID", "EffectiveStartDate").collect()
     by = {}
     for r in rows:
