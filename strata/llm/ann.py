@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from strata.llm.common import written
 from strata.llm.topk import ranked
 
-#: Rows of the sample that the centres are fitted on, and rows that one task scans at most.
-SAMPLE, CELL = 20_000, 4096
+#: Rows of the sample that the centres are fitted on, those of them that recall is measured with, and rows that one task scans at most.
+SAMPLE, PROBES, CELL = 20_000, 512, 4096
 #: Dimensions of a block, and how many standard errors a candidate may look too far away.
 STEP, TRUST = 32, 2.1
 
@@ -46,12 +46,30 @@ def rotation(size: int, seed: int = 11) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
 
 
+def aimed(queries: np.ndarray, longest: float) -> np.ndarray:
+    """Queries as points among the lifted vectors."""
+    return np.column_stack([queries * (longest / np.linalg.norm(queries, axis=1))[:, None], np.zeros(len(queries))])
+
+
 def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     """One more dimension, in which all vectors get the same length: the nearest then has the largest inner product."""
     rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
     return np.column_stack([vectors, rest])
 
 
+def lists_to_probe(sample: np.ndarray, centres: np.ndarray, longest: float, k: int, recall: float) -> int:
+    """How many of the lists nearest to a query hold the share ``recall`` of its k nearest, measured within a sample.
+
+    Within the whole table the k nearest are nearer still, so there the share is no smaller.
+    """
+    home, asked = nearest(lifted(sample, longest), centres, 1)[:, 0], sample[:PROBES]
+    score = asked @ sample.T
+    score[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :max(1, min(k, len(sample) - 1))]
+    order = np.argsort(nearest(aimed(asked, longest), centres, len(centres)), axis=1)
+    return int(np.quantile(np.take_along_axis(order, home[best], axis=1), recall, method="higher")) + 1
+
+
 def scan(aim: np.ndarray, vectors: np.ndarray, far: np.ndarray, k: int) -> np.ndarray:
     """Positions that may be among the k nearest; ``far`` has the squared distances over the first block."""
     size, alive = vectors.shape[1], np.arange(len(vectors))
@@ -72,16 +90,16 @@ def scan(aim: np.ndarray, vectors: np.ndarray, far: np.ndarray, k: int) -> np.nd
 
 
 def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, lists: int | None = None,
-                       probed: float = 0.75) -> DataFrame:
+                       recall: float = 0.96) -> DataFrame:
     """Each query's k largest inner products found: query_id, rank (from 1), id, score.
 
     Both tables have id (long) and vector (array of float or double); other columns
     are left behind.  There are ``lists`` lists (default: one for each 4096 vectors, at most
-    1024); a query scans the nearest, a ``probed`` share of all, and more if those hold
-    fewer than k others.  The default suits vectors with little grouping; where they
-    form clear groups, a much smaller share finds as many.  Ids are unique, and a query passes over its own.  Vectors
-    that are null, zero, of another length than most, or hold null or non-finite parts
-    take no part.
+    1024).  A query scans as many of the nearest as hold the share ``recall`` of the k
+    best, measured within the sample that the lists are fitted on, and more if those hold
+    fewer than k others: few lists where vectors form clear groups, most of them where
+    they don't.  Ids are unique, and a query passes over its own.  Vectors that are null,
+    zero, of another length than most, or hold null or non-finite parts take no part.
     """
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("id").isNotNull() & F.col("vector").isNotNull() & ~odd & F.exists("vector", lambda x: x != 0)
@@ -97,7 +115,9 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, list
     sample = vectors.where(share).select("vector").toPandas()["vector"]  # about SAMPLE rows
     if sample.empty:
         sample = vectors.select("vector").limit(SAMPLE).toPandas()["vector"]
-    centres = fitted_centres(lifted(np.stack(sample), longest), lists or min(1024, max(1, total // CELL)))
+    sample = np.stack(sample)
+    centres = fitted_centres(lifted(sample, longest), lists or min(1024, max(1, total // CELL)))
+    probed = lists_to_probe(sample, centres, longest, k, recall)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,12 +137,10 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, list
         for batch in batches:
             if not len(batch):
                 continue
-            aims = np.stack(batch["vector"])
-            aims = np.column_stack([aims * (longest / np.linalg.norm(aims, axis=1))[:, None], np.zeros(len(aims))])
-            taken = []
+            aims, taken = aimed(np.stack(batch["vector"]), longest), []
             for near in nearest(aims, centres, len(centres)):
                 enough = int(np.searchsorted(held[near].cumsum(), k + 1)) + 1
-                near = near[:max(int(np.ceil(probed * len(near))), enough)]
+                near = near[:max(probed, enough)]
                 taken.append(np.concatenate([np.arange(first[c], first[c] + cells[c]) for c in near]))
             rows = np.repeat(np.arange(len(batch)), [len(t) for t in taken])
             yield batch.iloc[rows].assign(cell=np.concatenate(taken))
@@ -143,7 +161,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, list
             turned = lifted(raw, longest) @ turn
             first = np.ascontiguousarray(turned[:, :STEP])
             wanted = np.stack(asked["vector"])
-            aims = np.column_stack([wanted * (longest / np.linalg.norm(wanted, axis=1))[:, None], np.zeros(len(wanted))]) @ turn
+            aims = aimed(wanted, longest) @ turn
             for at, (query, vector, aim) in enumerate(zip(asked["id"], wanted, aims)):
                 if at % 256 == 0:  # the first block of dimensions, for many queries together
                     some = aims[at:at + 256, :STEP]

@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding as a weighted transducer.
 
-The normaliser writes white space as a mark and puts one in front; the pieces and
-the 256 byte fallbacks are arcs.  Composed with an input, they span a lattice over
+The model's normaliser is compiled into rewriting arcs: the longest rule that fits at a
+position is taken, and white space becomes a mark.  The pieces and the 256 byte
+fallbacks are arcs too.  Composed with an input, they span a lattice over
 its positions, and the shortest path in the tropical semiring is its encoding.
 
 In a byte-pair vocabulary, an arc may follow another only if the two are what the
@@ -30,6 +31,7 @@ WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 WORDS_KEPT = 700_000
 #: Model types as the model file numbers them, and how far below the rarest piece unigram models score an unknown character.
 UNIGRAM, BYTE_PAIR = 1, 2
+USER_DEFINED = 4  # a type of piece
 UNKNOWN = 10.0
 
 
@@ -57,6 +59,70 @@ def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+def compiled_rules(packed: bytes) -> dict[str, str]:
+    """All character rules of a normaliser, read from its packed trie level by level.
+
+    The trie is an array of 32-bit units: the lowest byte (and the highest bit) label a
+    unit, bit 8 says that a key ends there, and the upper bits lead to its children.
+    """
+    if not packed:
+        return {}
+    size = int.from_bytes(packed[:4], "little")
+    units, texts = np.frombuffer(packed, "<u4", size // 4, 4).astype(np.int64), packed[4 + size:]
+
+    def children(unit: np.ndarray) -> np.ndarray:
+        return (unit >> 10) << ((unit & 512) >> 6)
+
+    labels, rules = np.arange(1, 256), {}
+    keys, at = [b""], children(units[:1])
+    while keys:
+        places = at[:, None] ^ labels
+        held = units[np.minimum(places, len(units) - 1)]
+        row, column = np.nonzero((places < len(units)) & (held & 0x800000FF == labels))
+        unit = held[row, column]
+        keys, at = [keys[r] + bytes([c + 1]) for r, c in zip(row, column)], places[row, column] ^ children(unit)
+        for n in np.flatnonzero(unit >> 8 & 1):
+            start = int(units[at[n]] & 0x7FFFFFFF)
+            rules[keys[n].decode()] = texts[start:texts.index(b"\0", start)].decode()
+    return rules
+
+
+class Normaliser:
+    """Rewrites a text by the rules of a model: characters, white space and the mark in front."""
+
+    def __init__(self, spec: bytes):
+        parts = dict(fields(spec))  # 2: character rules, 3 to 5: switches, on by default
+        self.front, self.tidy = MARK * parts.get(3, 1), bool(parts.get(4, 1))
+        self.rules = compiled_rules(parts.get(2, b""))
+        self.longest = max(map(len, self.rules), default=0)
+        alone = "".join({key for key in self.rules if len(key) == 1})
+        starts, seconds = ("".join({key[at] for key in self.rules if len(key) > 1}) for at in (0, 1))
+        some = [f"[{re.escape(alone)}]"] * bool(alone) + [f"[{re.escape(starts)}](?=[{re.escape(seconds)}])"] * bool(starts)
+        #: Where a rule may begin.
+        self.places = re.compile("|".join(some)) if some else None
+        if not parts.get(5, 1):
+            raise ValueError("needs a model that marks white space")
+
+    def rewritten(self, text: str) -> str:
+        out, at = [], 0
+        while found := self.places.search(text, at):
+            start = found.start()
+            keys = (text[start:start + n] for n in range(self.longest, 0, -1))
+            key = next((key for key in keys if key in self.rules), None)
+            out += text[at:start], text[start] if key is None else self.rules[key]
+            at = start + len(key or " ")
+        return "".join(out) + text[at:]
+
+    def __call__(self, text: str) -> str:
+        if not text:
+            return ""
+        if self.places:
+            text = self.rewritten(text)
+        if not self.tidy:
+            return self.front + text.replace(" ", MARK)
+        return (self.front + re.sub("  +", " ", text).strip(" ").replace(" ", MARK)).rstrip(MARK)
+
+
 class Transducer(dict):
     """Piece ids by marked word, as little-endian unsigned 32-bit integers; fills itself on demand."""
 
@@ -78,14 +144,18 @@ class Transducer(dict):
         joined = {b for piece in self.arcs for a, b in zip(piece, piece[1:]) if a.isalpha()}
         self.marks = "".join(set(".,;:!?|#$%&*)") - joined)
         self.follows: dict[tuple[str, str], bool] = {}
-        parts = dict(fields(model.serialized_model_proto()))  # 2: how it was trained, 3: the normaliser
-        self.kind = dict(fields(parts.get(2, b""))).get(3, UNIGRAM)
+        parts = {1: [], 2: [], 3: []}  # pieces, how it was trained, the normaliser
+        for number, value in fields(model.serialized_model_proto()):
+            parts.setdefault(number, []).append(value)
+        trained = dict(fields(b"".join(parts[2])))
+        self.kind = trained.get(3, UNIGRAM)
+        self.normalise = Normaliser(b"".join(parts[3]))
         self.unknown = min(self.scores.values()) - UNKNOWN
         if self.kind not in (UNIGRAM, BYTE_PAIR):
             raise ValueError("needs a byte-pair or unigram model")
-        if len(self.byte) < 256 or dict(fields(parts.get(3, b""))).get(2) or any(MARK in piece.lstrip(MARK) for piece in self.arcs) or (
-                model.normalize("ﬁ  A") != f"{MARK}ﬁ{MARK}{MARK}A"):
-            raise ValueError("needs a model with byte fallback, an identity normaliser and no piece across words")
+        if len(self.byte) < 256 or trained.get(24) or any(MARK in piece.lstrip(MARK) for piece in self.arcs) or any(
+                dict(fields(piece)).get(3) == USER_DEFINED for piece in parts[1]):
+            raise ValueError("needs a model with byte fallback, marks before words, no piece across words and none defined by users")
 
     def merged(self, text: str) -> list[str]:
         """What the merges make of a short text: the best-scored neighbours join first, from the left."""
@@ -146,12 +216,12 @@ class Transducer(dict):
             self.clear()
         if len(self.follows) > WORDS_KEPT:
             self.follows.clear()
-        return b"".join(map(self.__getitem__, WORD.findall(MARK + text.replace(" ", MARK)))) if text else b""
+        return b"".join(map(self.__getitem__, WORD.findall(self.normalise(text))))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, without the mark that the normaliser put in front."""
         text = b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        return text.decode("utf-8", "replace").removeprefix(" ")
+        return text.decode("utf-8", "replace").removeprefix(" " * len(self.normalise.front))
 
 
 _loaded: dict[str, Transducer] = {}
@@ -193,7 +263,7 @@ def round_trips(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: s
     """Encode each whole text and decode it again: id, n_pieces, ids_crc32, n_chars, restored.
 
     ``restored`` tells whether the text came back; a text that holds the white-space
-    mark itself gets spaces for it.
+    mark itself gets spaces for it, and what a model's normaliser changed stays changed.
     """
 
     @F.pandas_udf("n_pieces long, ids_crc32 long, n_chars long, restored boolean")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from strata.llm.ann import nearest_neighbours
+from strata.llm.ann import fitted_centres, lifted, lists_to_probe, nearest_neighbours
 from strata.llm.topk import exact_top_k
 
 SPARSE = "id long, terms array<long>, weights array<long>"
@@ -61,3 +61,14 @@ def test_neighbours_of_nothing_and_of_copies(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
     got = nearest_neighbours(table.where("id = 2"), table, k=3).collect()
     assert [r["id"] for r in got] == [0, 1, 3]
+
+
+def test_few_lists_are_probed_where_vectors_form_groups():
+    random = np.random.default_rng(5)
+    middles = random.normal(size=(40, 16)) * 4
+    for spread, most in ((0.1, 4), (8.0, 40)):
+        data = middles[random.integers(0, 40, 4000)] + spread * random.normal(size=(4000, 16))
+        data /= np.linalg.norm(data, axis=1)[:, None]
+        centres = fitted_centres(lifted(data, 1.0), 40)
+        few, all_but_few = (lists_to_probe(data, centres, 1.0, 10, recall) for recall in (0.5, 0.96))
+        assert 1 <= few <= all_but_few <= most

@@ -73,24 +73,44 @@ def test_pieces_equal_the_library_and_round_trip(docs):
         assert r["ids"] == library.encode(text) and r["text"] == text.replace("▁", " ")
 
 
-@pytest.mark.parametrize("kind", ["unigram", "bpe", "word"])
-def test_pieces_follow_the_type_of_the_model(tmp_path, data_root, kind):
+def changed_model(path, *fields):
+    """The installed model with parts of its message set anew; in a message, what comes later counts."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file, open(path, "wb") as changed:
+        changed.write(file.read())
+        for number, value in fields:
+            size, length = len(value), b""
+            while size > 127:
+                length, size = length + bytes([size & 127 | 128]), size >> 7
+            changed.write(bytes([number << 3 | 2]) + length + bytes([size]) + value)
+    return str(path)
+
+
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf", "identity"])
+@pytest.mark.parametrize("tidy", [False, True])
+def test_pieces_of_a_model_with_a_normaliser_equal_the_library(tmp_path, data_root, rules, tidy):
+    normaliser = sentencepiece.SentencePieceNormalizer(rule_name=rules, remove_extra_whitespaces=tidy, add_dummy_prefix=tidy)
+    path = changed_model(tmp_path / "model", (3, normaliser.serialized_normalizer_spec()))
+    library, own = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Transducer(path)
     texts = pq.read_table(f"{data_root}/sf0.001/documents.parquet", columns=["text"])["text"].to_pylist()
-    texts = [text[:2000] for text in texts if text]
-    path = str(tmp_path / "small.model")
-    with open(path, "wb") as file:
-        sentencepiece.SentencePieceTrainer.train(
-            sentence_iterator=iter(texts[:100]), model_writer=file, vocab_size=900, model_type=kind, byte_fallback=kind != "word",
-            normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2)
-    if kind == "word":
-        with pytest.raises(ValueError):
-            pieces.Transducer(path)
-        return
+    letters = [chr(c) for c in (*range(1, 0x3400), *range(0xF900, 0xFFFE))] + list(" \t▁ae\u0301\u0308") * 600
+    random = np.random.default_rng(3)  # made-up texts full of characters that have rules
+    odd = ["".join(random.choice(letters, n)) for n in range(40) for _ in range(20)] + [" ", " \u2581 ", "\x01"]
+    for text in [*filter(None, texts[:100]), *filter(None, TEXTS), *odd]:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text)
+
+
+def test_pieces_follow_the_type_of_the_model(tmp_path):
+    def typed(kind):
+        return changed_model(tmp_path / str(kind), (2, bytes([3 << 3, kind])))
+
+    with pytest.raises(ValueError):
+        pieces.Transducer(typed(4))  # one piece for each character
+    path = typed(pieces.UNIGRAM)
     library, own = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Transducer(path)
-    for text in [*texts, *filter(None, TEXTS)]:
-        ids, want = np.frombuffer(own.encode(text), "<u4").tolist(), library.encode(text)
-        # In a unigram model, "#" and "##" weigh the same in either order.
-        assert ids == want if kind == "bpe" else sorted(ids) == sorted(want)
+    for text in filter(None, TEXTS):
+        # Paths may differ where they weigh the same.
+        found, want = ([i for i in ids if not library.is_byte(i)] for ids in (np.frombuffer(own.encode(text), "<u4").tolist(), library.encode(text)))
+        assert sum(map(library.get_score, found)) == pytest.approx(sum(map(library.get_score, want)))
 
 
 def test_token_files_round_trip_in_any_order(spark, docs):
