@@ -7,13 +7,14 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import checks
 from strata.plans.pipeline import Platform, Run, customer_increment_stage, load_bronze, refine_silver
-from strata.sources import control
+from strata.sources import control, landing
 from strata.sources.store import Store
 
 HEADER = "CustomerID,FirstName,LastName,Email,Phone,City,State,LastUpdated\n"
@@ -153,3 +154,12 @@ def test_table_checks_fail_on_bad_tables(spark):
         checks.check_non_empty(bad.limit(0), "empty"), checks.check_no_nulls(bad, ["id", "amount"], "nulls"),
         checks.check_unique(bad, ["id"], "unique"), checks.check_positive(bad, "amount", "positive")])
     assert found.count() == 4 and found.where(F.col("passed")).count() == 0
+
+
+def test_file_names_come_quickly_from_long_paths(spark):
+    """Every row asks for its file's name, so the time must not grow with the square of a folder name's length."""
+    paths = spark.range(100).select(F.concat(F.lit("file:/"), F.repeat(F.lit("x"), 40000), F.lit("/f "), "id", F.lit(".csv")).alias("_path"))
+    rows = paths.selectExpr("_path", "null AS _rescued_data", "timestamp '2025-01-01' AS _mtime")
+    start = time.monotonic()
+    names = [r[0] for r in landing.with_lineage(rows, [], "run", F.current_timestamp()).select("_source_file").collect()]
+    assert sorted(names) == sorted(f"f {n}.csv" for n in range(100)) and time.monotonic() - start < 15
