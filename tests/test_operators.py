@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.casts import is_calendar_date, strict_cast
-from strata.functions.json import parse_json, rescued
+from strata.functions.json import member_text, parse_json, rescued, with_members
 from strata.functions.rules import between, date_format, greater_than, valid_phone
 from strata.operators import incremental, scd2
 from strata.operators.flatten import flatten
@@ -55,6 +55,14 @@ def test_json_numbers_as_written_and_rescue(spark):
     assert got[1]["j"]["base"] is None and got[1]["r"] == '{"base": "US'
 
 
+def test_members_of_json_lines(spark):
+    # Made-up lines: numbers at both levels, a text that looks like a number, no number at all, no JSON.
+    lines = ['{"a": 0.9160, "b": {"c": 1.25}}', '{"a": "0.50", "b": [-2, "x 3"]}', '{"a": "[n", "b": null}', '{"a": "x"}', '{1: "x"', None]
+    df = with_members(spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string"), "line")
+    got = [tuple(r)[1:] for r in df.select("i", member_text("a"), member_text("b")).orderBy("i").collect()]
+    assert got == [("0.9160", '{"c":1.25}'), ("0.50", '[-2,"x 3"]'), ("[n", None), ("x", None), (None, None), (None, None)]
+
+
 def test_flatten_structs_arrays_and_collisions(spark):
     df = spark.createDataFrame([({"b": {"c": 1}}, [1, 2], ["x", "y", "z"]), ({"b": {"c": 2}}, [], None)],
                                "a struct<b: struct<c: int>>, u array<int>, v array<string>")
